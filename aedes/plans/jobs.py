@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aedes.functions.rules import RuleBook
+from aedes.operators import clusters as cl
 from aedes.operators import forecast as fc
+from aedes.operators import geocode as gc
+from aedes.operators import history as hs
+from aedes.operators import rainfall as rf
 from aedes.operators import routing as rt
+from aedes.operators import spatial as sp
 from aedes.operators import waits as wt
 from aedes.sources.tables import Tables
 
@@ -53,6 +58,16 @@ class Inputs:
     def rain_flags(self) -> DataFrame:
         return fc.region_rain_flags(self.forecast_table(), self.rules)
 
+    # ---- rainfall
+    def rainfall_rows(self) -> DataFrame:
+        return rf.rainfall_rows(self.t.rain_polls, self.rules)
+
+    def realtime_table(self) -> DataFrame:
+        return rf.apply_rainfall_batches(self.rainfall_rows())
+
+    def history(self) -> DataFrame:
+        return hs.flag_catalyst_days(hs.daily_rainfall(self.t.rain_days), self.rules)
+
     # ---- routing
     def scenarios(self) -> DataFrame:
         return rt.travel_time_scenarios(self.latest_waits(), self.t.hospitals)
@@ -157,3 +172,148 @@ def top_request_postcodes(spark: SparkSession, base_dir: str, k: int = 20) -> Da
 def approx_distinct_postcodes(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
     return rt.approx_distinct_postcodes(rt.validate_requests(i.t.requests), i.rules)
+
+
+# -------------------------------------------------------------- rainfall jobs
+def flatten_rainfall(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return rf.flatten_rainfall(i.t.rain_polls, i.rules)
+
+
+def area_districts(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    names = rf.payload_area_names(i.t.rain_polls, i.t.rain_days, i.t.forecast_polls)
+    return rf.area_districts(names, i.rules)
+
+
+def heavy_rain_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rf.heavy_rain_hours(Inputs(spark, base_dir).realtime_table())
+
+
+def read_rainfall_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hs.read_rainfall_range(Inputs(spark, base_dir).t.rain_days)
+
+
+def daily_rainfall(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hs.daily_rainfall(Inputs(spark, base_dir).t.rain_days)
+
+
+def flag_catalyst_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Inputs(spark, base_dir).history()
+
+
+def rainfall_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hs.rainfall_series(Inputs(spark, base_dir).history())
+
+
+def recent_rainfall(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hs.recent_rainfall(Inputs(spark, base_dir).history())
+
+
+# --------------------------------------------------------------- cluster jobs
+class ClusterInputs(Inputs):
+    """Cluster features and the gazetteer searches derived from them."""
+
+    def typed(self) -> DataFrame:
+        return cl.read_cluster_features(self.t.cluster_features)
+
+    def exploded(self) -> DataFrame:
+        return cl.explode_localities(self.t.cluster_features)
+
+    def search(self, simple_only: bool = False) -> DataFrame:
+        queries = gc.simple_queries(self.typed())
+        if not simple_only:
+            queries = queries.unionByName(self.exploded().select("query"))
+        return gc.search_gazetteer(queries, self.t.gazetteer, self.rules)
+
+    def simple(self) -> DataFrame:
+        return gc.geocode_clusters_simple(self.typed(), self.search(simple_only=True), self.rules)
+
+    def resolved(self) -> DataFrame:
+        exploded = self.exploded()
+        return gc.resolve_localities(exploded, gc.search_gazetteer(exploded.select("query"), self.t.gazetteer, self.rules), self.rules)
+
+    def roads(self) -> DataFrame:
+        return cl.locality_roads(self.exploded(), self.rules)
+
+    def centroids(self) -> DataFrame:
+        return cl.cluster_centroids(self.typed())
+
+    def probes(self) -> DataFrame:
+        return cl.probe_points(self.centroids())
+
+    def hits(self) -> DataFrame:
+        return sp.buildings_near_probes(self.probes(), self.t.gazetteer)
+
+    def buildings(self, resolved: DataFrame) -> DataFrame:
+        unresolved = sp.unresolved_features(self.t.cluster_features, resolved)
+        probes = self.probes().join(unresolved, cl.FEATURE_KEY, "left_semi")
+        hits = sp.buildings_near_probes(probes, self.t.gazetteer)
+        return sp.choose_buildings(unresolved, hits, probes, self.t.gazetteer, self.roads())
+
+    def two_pass(self, fallback: bool = True) -> DataFrame:
+        resolved = self.resolved()
+        buildings = self.buildings(resolved) if fallback else None
+        return sp.geocode_clusters_two_pass(self.t.cluster_features, resolved, buildings)
+
+
+def read_cluster_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ClusterInputs(spark, base_dir).typed().drop("properties")
+
+
+def dedupe_cluster_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.dedupe_cluster_features(ClusterInputs(spark, base_dir).t.cluster_features)
+
+
+def cluster_severity_by_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.cluster_severity_by_snapshot(ClusterInputs(spark, base_dir).typed())
+
+
+def primary_roads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.primary_roads(ClusterInputs(spark, base_dir).typed())
+
+
+def explode_localities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ClusterInputs(spark, base_dir).exploded()
+
+
+def locality_roads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ClusterInputs(spark, base_dir).roads()
+
+
+def search_gazetteer(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ClusterInputs(spark, base_dir).search()
+
+
+def resolve_localities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ClusterInputs(spark, base_dir).resolved()
+
+
+def geocode_clusters_simple(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ClusterInputs(spark, base_dir).simple()
+
+
+def cluster_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ClusterInputs(spark, base_dir).centroids().drop("ring")
+
+
+def probe_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ClusterInputs(spark, base_dir).probes()
+
+
+def buildings_near_probes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ClusterInputs(spark, base_dir).hits()
+
+
+def choose_buildings(spark: SparkSession, base_dir: str) -> DataFrame:
+    ci = ClusterInputs(spark, base_dir)
+    return ci.buildings(ci.resolved())
+
+
+def geocode_clusters_two_pass(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ClusterInputs(spark, base_dir).two_pass()
+
+
+def geocode_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    ci = ClusterInputs(spark, base_dir)
+    return sp.geocode_coverage(ci.two_pass(), ci.typed())
