@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aedes.functions.rules import RuleBook
+from aedes.operators import asof
 from aedes.operators import clusters as cl
 from aedes.operators import forecast as fc
 from aedes.operators import geocode as gc
@@ -19,6 +20,7 @@ from aedes.operators import rainfall as rf
 from aedes.operators import routing as rt
 from aedes.operators import spatial as sp
 from aedes.operators import waits as wt
+from aedes.session import materialize
 from aedes.sources.tables import Tables
 
 
@@ -48,6 +50,10 @@ class Inputs:
     def latest_waits(self) -> DataFrame:
         return wt.latest_waits(self.clean_waits())
 
+    def latest_waits_materialized(self) -> DataFrame:
+        """The (small) latest-wait table, computed once for plans that read it twice."""
+        return materialize(self.latest_waits())
+
     # ---- forecasts
     def forecast_rows(self) -> DataFrame:
         return fc.forecast_rows(self.t.forecast_polls, self.rules)
@@ -73,7 +79,7 @@ class Inputs:
         return rt.travel_time_scenarios(self.latest_waits(), self.t.hospitals)
 
     def ranked(self) -> DataFrame:
-        latest = self.latest_waits()
+        latest = self.latest_waits_materialized()
         return rt.routing_by_scenario(rt.travel_time_scenarios(latest, self.t.hospitals), latest)
 
     def recommendations(self) -> DataFrame:
@@ -317,3 +323,10 @@ def geocode_clusters_two_pass(spark: SparkSession, base_dir: str) -> DataFrame:
 def geocode_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     ci = ClusterInputs(spark, base_dir)
     return sp.geocode_coverage(ci.two_pass(), ci.typed())
+
+
+# ------------------------------------------------------------ point-in-time
+def recommend_hospitals_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    clean = materialize(i.clean_waits())
+    return asof.recommend_hospitals_asof(i.t.requests, clean, i.forecast_rows(), i.t.hospitals, i.rules)
