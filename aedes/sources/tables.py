@@ -25,12 +25,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Open one raw input table as a streaming source with its declared schema."""
-    return (
-        spark.readStream.schema(INPUT_SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(table_path(base_dir, name))
-    )
+    """Open one raw input table as a streaming source with its declared schema.
+
+    A table stored as a folder of Parquet files is streamed file by file; a
+    table stored as a single file is picked out of its base folder by name.
+    """
+    path = table_path(base_dir, name)
+    jvm = spark._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    is_dir = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_dir:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 class Tables:
