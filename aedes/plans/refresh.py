@@ -231,6 +231,8 @@ def reset_tables(spark: SparkSession, base_dir: str, store: TableStore | None =
 
 # ----------------------------------------------------------------- archive
 ARCHIVED_SOURCES = ["rain_polls", "rain_days", "forecast_polls", "wait_pages", "cluster_features"]
+# Microsecond precision, so archived times read back unchanged.
+ARCHIVE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def archive_raw_payloads(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -250,6 +252,7 @@ def archive_raw_payloads(spark: SparkSession, base_dir: str, store: TableStore |
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source", "snapshot_date")
+            .option("timestampNTZFormat", ARCHIVE_TIME_FORMAT)
             .json(root)
         )
     parts = [
@@ -263,7 +266,7 @@ def archive_raw_payloads(spark: SparkSession, base_dir: str, store: TableStore |
 
 def read_archive(spark: SparkSession, root: str, source: str) -> DataFrame:
     """Rows of one archived source, with their original schema."""
-    return spark.read.schema(INPUT_SCHEMAS[source]).json(f"{root}/source={source}")
+    return spark.read.schema(INPUT_SCHEMAS[source]).option("timestampNTZFormat", ARCHIVE_TIME_FORMAT).json(f"{root}/source={source}")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
