@@ -16,6 +16,7 @@ from aedes.operators import clusters as cl
 from aedes.operators import forecast as fc
 from aedes.operators import geocode as gc
 from aedes.operators import history as hs
+from aedes.operators import outbreak as ob
 from aedes.operators import rainfall as rf
 from aedes.operators import routing as rt
 from aedes.operators import spatial as sp
@@ -330,3 +331,9 @@ def recommend_hospitals_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
     clean = materialize(i.clean_waits())
     return asof.recommend_hospitals_asof(i.t.requests, clean, i.forecast_rows(), i.t.hospitals, i.rules)
+
+
+# ---------------------------------------------------------------- outbreak
+def rainfall_dengue_lag(spark: SparkSession, base_dir: str, max_lag_weeks: int = 6) -> DataFrame:
+    ci = ClusterInputs(spark, base_dir)
+    return ob.rainfall_dengue_lag(ci.history(), ci.simple(), ci.typed(), ci.rules, max_lag_weeks)

@@ -34,10 +34,12 @@ def duck(base_dir, sql):
     return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(oracles.oracle_queries()))
-def test_job_matches_reference_sql(spark, sf001, name):
-    cols, expected = duck(sf001, oracles.oracle_queries()[name])
-    df = getattr(jobs, name)(spark, sf001)
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    base = str(data_root / folder)
+    cols, expected = duck(base, oracles.oracle_queries()[name])
+    df = getattr(jobs, name)(spark, base)
     assert df.columns == cols
     got = [tuple(_norm(v) for v in r) for r in df.collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
