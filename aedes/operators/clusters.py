@@ -142,7 +142,8 @@ def locality_property(features: DataFrame) -> Column:
 
 def explode_localities(features: DataFrame) -> DataFrame:
     """One row per (feature, query) with its 1-based position and kind (block, building, road)."""
-    df = distinct_features(features).select(*FEATURE_KEY, locality_queries(locality_property(features)).alias("q"))
+    narrow = features.select(*FEATURE_KEY, locality_property(features).alias("loc")).dropDuplicates(FEATURE_KEY)
+    df = narrow.select(*FEATURE_KEY, locality_queries(F.col("loc")).alias("q"))
     return df.select(*FEATURE_KEY, F.posexplode("q").alias("pos", "x")).select(
         *FEATURE_KEY, (F.col("pos") + 1).alias("query_pos"), F.col("x.query").alias("query"), F.col("x.kind").alias("kind")
     )

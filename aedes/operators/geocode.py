@@ -54,12 +54,13 @@ def search_gazetteer(queries: DataFrame, gazetteer: DataFrame, rules: RuleBook,
             F.min(F.coalesce("df", F.lit(0))).alias("df"),
         )
         .where(F.col("df") > 0)
+        .join(q, "query")
     )
-    salted_q = rarest.select("query", "token", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("salt"))
+    salted_q = rarest.select("query", "qt", "token", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("salt"))
     salted_p = gaz.select(*ADDRESS_FIELDS, "tokens", "n_words", F.explode("tokens").alias("token")).withColumn(
         "salt", F.pmod(F.col("address_id"), F.lit(salt_buckets)).cast("int")
     )
-    cand = salted_q.join(salted_p, ["token", "salt"]).join(q, "query")
+    cand = salted_q.join(salted_p, ["token", "salt"])
     cand = cand.where(F.forall("qt", lambda t: F.array_contains(F.col("tokens"), t)))
     hit = F.struct(*ADDRESS_FIELDS)
     best = cand.groupBy("query").agg(

@@ -30,14 +30,15 @@ def read_rainfall_range(rain_days: DataFrame, as_of: dt.date = dt.date(2026, 8,
     """Successful pages requested in [as_of - days_back, as_of], one row per payload."""
     start = as_of - dt.timedelta(days=days_back)
     ok = successful_pages(rain_days).where(F.col("requested_date").between(F.lit(start), F.lit(as_of)))
-    return ok.dropDuplicates(["payload_id"]).select(
+    # Sizes are taken before de-duplication so only narrow rows are shuffled.
+    return ok.select(
         "payload_id",
         "requested_date",
         "page",
         "fetched_at",
         F.size("data.stations").alias("n_stations"),
         F.size("data.readings").alias("n_readings"),
-    )
+    ).dropDuplicates(["payload_id"])
 
 
 def _station_sums(df: DataFrame) -> Column:

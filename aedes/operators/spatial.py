@@ -133,12 +133,12 @@ TWO_PASS_COLUMNS = [
 
 def geocode_clusters_two_pass(features: DataFrame, resolved: DataFrame, buildings: DataFrame | None) -> DataFrame:
     """Text rows per feature, then building rows for features no text query resolved."""
-    feats = features.dropDuplicates(FEATURE_KEY).select(
+    feats = features.select(
         *FEATURE_KEY,
         F.coalesce(prop("OBJECTID"), F.lit("")).alias("OBJECTID"),
         strip_ws(F.coalesce(prop("LOCALITY"), F.lit(""))).alias("LOCALITY"),
         F.coalesce(prop("CASE_SIZE"), F.lit("")).alias("CASE_SIZE"),
-    ).where(F.col("LOCALITY") != F.lit(""))
+    ).where(F.col("LOCALITY") != F.lit("")).dropDuplicates(FEATURE_KEY)
     cols = ["QUERY", "QUERY_TYPE", "POSTAL", "VERIFIED", "ADDRESS", "BLK_NO", "ROAD_NAME", "BUILDING", "LATITUDE",
             "LONGITUDE", "MATCH_COUNT"]
     text = resolved.select(*FEATURE_KEY, "query_pos", F.lit("locality").alias("SOURCE"), *cols)

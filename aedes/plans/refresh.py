@@ -112,13 +112,22 @@ def incremental_history_refresh(spark: SparkSession, base_dir: str, store: Table
     st = _store(spark, store)
     i = Inputs(spark, base_dir)
     daily = hs.daily_rainfall(i.t.rain_days)
-    bounds = daily.agg(F.min("record_date").alias("lo"), F.max("record_date").alias("hi"))
-    ends = bounds.select(F.explode(F.sequence("lo", F.date_add("hi", step_days - 1), F.expr(f"INTERVAL {step_days} DAYS"))).alias("as_of"))
-    hi = bounds.select("hi").scalar()
-    ends = ends.select(F.when(F.col("as_of") > hi, hi).otherwise(F.col("as_of")).alias("as_of")).distinct()
-    windows = F.broadcast(ends)
-    in_window = daily.join(
-        windows, (F.col("record_date") <= F.col("as_of")) & (F.col("record_date") >= F.date_sub(F.col("as_of"), days_back))
+    # Refreshes end on lo, lo + step, ... and finally on hi; a row belongs to every
+    # refresh ending within days_back days after its date.  The window ends are
+    # computed per row, so no join is needed.
+    bounded = daily.select(
+        "*",
+        daily.select(F.min("record_date")).scalar().alias("_lo"),
+        daily.select(F.max("record_date")).scalar().alias("_hi"),
+    )
+    offset = F.datediff(F.col("record_date"), F.col("_lo"))
+    k_first = F.ceil(offset / F.lit(step_days)).cast("int")
+    k_last = F.floor((offset + F.lit(days_back)) / F.lit(step_days)).cast("int")
+    ends = F.transform(F.sequence(k_first, k_last), lambda k: F.least(F.date_add(F.col("_lo"), k * step_days), F.col("_hi")))
+    in_window = (
+        bounded.select("*", F.explode(F.array_distinct(ends)).alias("as_of"))
+        .where(F.col("as_of") >= F.col("record_date"))
+        .drop("_lo", "_hi")
     )
     per_area = (
         in_window.groupBy("as_of", F.col("station_name").alias("area_name"), "record_date")

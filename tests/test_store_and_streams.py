@@ -1,5 +1,6 @@
 """Stored-table semantics, refresh chains and streaming equivalence with the batch jobs."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -101,3 +102,33 @@ def test_stream_recommendations_equal_point_in_time_job(spark, split_tables, sto
     i = jobs.Inputs(spark, d)
     batch = asof.recommend_hospitals_asof(i.t.requests, i.clean_waits(), i.forecast_rows(), i.t.hospitals, i.rules)
     assert rows(streams.stream_recommendations(spark, d, store)) == rows(batch)
+
+
+def test_incremental_history_equals_sequential_refreshes(spark, sf001, store):
+    daily = [r.asDict() for r in jobs.daily_rainfall(spark, sf001).collect()]
+    lo = min(r["record_date"] for r in daily)
+    hi = max(r["record_date"] for r in daily)
+    ends, k = [], 0
+    while lo + dt.timedelta(days=7 * k) < hi:
+        ends.append(lo + dt.timedelta(days=7 * k))
+        k += 1
+    ends.append(hi)
+    table = {}
+    for end in ends:
+        window = [r for r in daily if end - dt.timedelta(days=60) <= r["record_date"] <= end]
+        best = {}
+        for r in window:
+            key = (r["station_name"], r["record_date"])
+            if key not in best or r["station_id"] > best[key]["station_id"]:
+                best[key] = r
+        by_area = {}
+        for (area, day), r in best.items():
+            by_area.setdefault(area, []).append((day, r["total_rainfall_mm"]))
+        for area, series in by_area.items():
+            series.sort()
+            for i, (day, mm) in enumerate(series):
+                flag = i >= 5 and all(x == 0 for _, x in series[i - 2:i + 1]) and all(2 <= x <= 10 for _, x in series[i - 5:i - 2])
+                table[(area, day)] = (mm, flag)
+    got = {(r.area_name, r.record_date): (r.total_rainfall_mm, r.is_catalyst_day)
+           for r in refresh.incremental_history_refresh(spark, sf001, store).collect()}
+    assert got == table
