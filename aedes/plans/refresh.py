@@ -8,8 +8,6 @@ reach the table.  Every job returns the rows it stored, read back from storage.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from aedes.operators import rainfall as rf
 from aedes.operators import waits as wt
 from aedes.plans.jobs import ClusterInputs, Inputs
 from aedes.sources.schemas import INPUT_SCHEMAS, SIMPLE_GEOCODER_COLUMNS, STORED_KEYS, STORED_TABLES, TWO_PASS_GEOCODER_COLUMNS
-from aedes.sources.store import TableStore
+from aedes.sources.store import TableStore, constraint_violations
 
 WAIT_OUT = ["source_kind", "source_id", "hospital_name", "patients_waiting_count", "doctor_wait_minutes", "wait_time_hrs", "updated_at"]
 
@@ -77,16 +75,7 @@ def refresh_forecast(spark: SparkSession, base_dir: str, store: TableStore | Non
 
 
 def _history_violations(df: DataFrame) -> DataFrame:
-    v = F.array_compact(
-        F.array(
-            F.when(F.col("area_name").isNull(), F.lit("area_name_null")),
-            F.when(F.char_length("area_name") > 100, F.lit("area_name_too_long")),
-            F.when(F.char_length("postal_prefix") > 10, F.lit("postal_prefix_too_long")),
-            F.when(F.col("record_date").isNull(), F.lit("record_date_null")),
-            F.when(F.col("total_rainfall_mm").isNull(), F.lit("total_rainfall_mm_out_of_range")),
-        )
-    )
-    return df.withColumn("violations", v)
+    return constraint_violations(df, "weather_history")
 
 
 def refresh_rain_history(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:

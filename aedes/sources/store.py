@@ -22,6 +22,27 @@ from aedes.sources.schemas import STORED_TABLES, stored_schema
 _VERSION_PREFIX = "v="
 
 
+def constraint_violations(df: DataFrame, table: str) -> DataFrame:
+    """``df`` plus ``violations``: every NOT NULL, length or numeric-range rule of ``table`` a row breaks.
+
+    Names are ``<column>_null``, ``<column>_too_long`` and ``<column>_out_of_range``
+    (a value that does not fit the column's decimal type).
+    """
+    from pyspark.sql.types import DecimalType
+
+    checks = []
+    for c in STORED_TABLES[table]:
+        col = F.col(c.name)
+        if not c.nullable:
+            checks.append(F.when(col.isNull(), F.lit(f"{c.name}_null")))
+        if c.max_length is not None:
+            checks.append(F.when(F.char_length(col.cast("string")) > c.max_length, F.lit(f"{c.name}_too_long")))
+        if isinstance(c.dtype, DecimalType):
+            fits = col.try_cast(c.dtype).isNotNull()
+            checks.append(F.when(col.isNotNull() & ~fits, F.lit(f"{c.name}_out_of_range")))
+    return df.withColumn("violations", F.array_compact(F.array(*checks)))
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -132,3 +132,17 @@ def test_incremental_history_equals_sequential_refreshes(spark, sf001, store):
     got = {(r.area_name, r.record_date): (r.total_rainfall_mm, r.is_catalyst_day)
            for r in refresh.incremental_history_refresh(spark, sf001, store).collect()}
     assert got == table
+
+
+def test_constraint_violations_follow_declared_schema(spark):
+    from aedes.sources.store import constraint_violations
+
+    df = spark.createDataFrame(
+        [(None, "D01", "x", True, None), ("A" * 101, "D0123456789", None, None, None), ("ok", None, "Fair", False, None)],
+        "area_name string, postal_prefix string, forecast_text string, will_rain boolean, updated_at timestamp_ntz",
+    )
+    got = [r.violations for r in constraint_violations(df, "weather_forecast").collect()]
+    assert got == [["area_name_null"], ["area_name_too_long", "postal_prefix_too_long", "forecast_text_null", "will_rain_null"], []]
+    hist = spark.createDataFrame([("a", None, dt.date(2026, 5, 1), 1234.5, None)],
+                                 "area_name string, postal_prefix string, record_date date, total_rainfall_mm double, is_catalyst_day boolean")
+    assert constraint_violations(hist, "weather_history").first().violations == ["total_rainfall_mm_out_of_range"]
