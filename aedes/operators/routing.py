@@ -158,9 +158,10 @@ def routable_requests(requests: DataFrame, rules: RuleBook) -> DataFrame:
     """Distinct valid requests with a time, tagged with region and peak factor."""
     code = strip_ws(F.col("postal_code"))
     _, factor = peak_band(F.col("request_ts"))
+    # Copies of a request are identical rows, so filtering before the
+    # de-duplication is exact and keeps invalid rows out of the shuffle.
     return (
-        distinct_requests(requests)
-        .where(_is_valid(code) & F.col("request_ts").isNotNull())
+        distinct_requests(requests.where(_is_valid(code) & F.col("request_ts").isNotNull()))
         .select(
             "request_id",
             "request_ts",
