@@ -44,6 +44,37 @@ def weekly_cases(simple: DataFrame, typed: DataFrame, rules: RuleBook) -> DataFr
     return per_week.withColumn("case_growth", F.col("cases") - prev)
 
 
+def catalyst_days_by_district(history: DataFrame) -> DataFrame:
+    """Per postal district and week: areas reporting, area-days recorded and breeding-catalyst days flagged."""
+    return history.groupBy(F.col("postal_prefix").alias("postal_district"), _week(F.col("record_date")).alias("week")).agg(
+        F.count_distinct("area_name").alias("areas"),
+        F.count(F.lit(1)).alias("area_days"),
+        F.count_if(F.col("is_catalyst_day")).alias("catalyst_days"),
+    )
+
+
+def cluster_case_growth(typed: DataFrame) -> DataFrame:
+    """Per cluster (OBJECTID) and snapshot: cases, change since its previous snapshot, and weeks active.
+
+    Clusters recur in consecutive weekly snapshots; the window is partitioned
+    by cluster id, so its size is the number of snapshots a cluster appears in.
+    """
+    per = (
+        typed.where(F.col("object_id").isNotNull())
+        .groupBy("object_id", "snapshot_date")
+        .agg(F.sum("case_size").cast("bigint").alias("cases"), F.max("locality").alias("locality"))
+    )
+    w = Window.partitionBy("object_id").orderBy("snapshot_date")
+    return per.select(
+        "object_id",
+        "snapshot_date",
+        "locality",
+        "cases",
+        (F.col("cases") - F.lag("cases").over(w)).alias("new_cases"),
+        F.row_number().over(w).alias("snapshots_seen"),
+    )
+
+
 def rainfall_dengue_lag(history: DataFrame, simple: DataFrame, typed: DataFrame, rules: RuleBook,
                         max_lag_weeks: int = 6) -> DataFrame:
     """Per district and lag (weeks): paired weeks and the correlation of rain with later case growth."""

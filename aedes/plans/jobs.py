@@ -337,3 +337,11 @@ def recommend_hospitals_asof(spark: SparkSession, base_dir: str) -> DataFrame:
 def rainfall_dengue_lag(spark: SparkSession, base_dir: str, max_lag_weeks: int = 6) -> DataFrame:
     ci = ClusterInputs(spark, base_dir)
     return ob.rainfall_dengue_lag(ci.history(), ci.simple(), ci.typed(), ci.rules, max_lag_weeks)
+
+
+def catalyst_days_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ob.catalyst_days_by_district(Inputs(spark, base_dir).history())
+
+
+def cluster_case_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ob.cluster_case_growth(ClusterInputs(spark, base_dir).typed())

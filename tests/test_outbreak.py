@@ -37,3 +37,30 @@ def test_lag_correlation_matches_numpy(spark):
         assert abs(got[lag].correlation - np.corrcoef(r, g)[0, 1]) < 1e-9
     best = max((0, 1, 2), key=lambda lag: got[lag].correlation)
     assert [lag for lag in got if got[lag].is_best_lag] == [best]
+
+
+def test_catalyst_days_and_cluster_growth_match_direct_counts(spark, sf001):
+    from aedes.plans import jobs
+
+    hist = jobs.Inputs(spark, sf001).history().collect()
+    expect = {}
+    for r in hist:
+        wk = r.record_date - dt.timedelta(days=r.record_date.weekday())
+        e = expect.setdefault((r.postal_prefix, wk), [set(), 0, 0])
+        e[0].add(r.area_name)
+        e[1] += 1
+        e[2] += int(r.is_catalyst_day)
+    got = {(r.postal_district, r.week): [r.areas, r.area_days, r.catalyst_days] for r in jobs.catalyst_days_by_district(spark, sf001).collect()}
+    assert got == {k: [len(v[0]), v[1], v[2]] for k, v in expect.items()}
+
+    typed = jobs.ClusterInputs(spark, sf001).typed().collect()
+    cases = {}
+    for r in typed:
+        if r.object_id is not None:
+            cases[(r.object_id, r.snapshot_date)] = cases.get((r.object_id, r.snapshot_date), 0) + r.case_size
+    growth = {(r.object_id, r.snapshot_date): (r.cases, r.new_cases, r.snapshots_seen) for r in jobs.cluster_case_growth(spark, sf001).collect()}
+    for oid in {k[0] for k in cases}:
+        days = sorted(d for o, d in cases if o == oid)
+        for n, d in enumerate(days):
+            prev = cases[(oid, days[n - 1])] if n else None
+            assert growth[(oid, d)] == (cases[(oid, d)], None if prev is None else cases[(oid, d)] - prev, n + 1)
