@@ -20,12 +20,36 @@ MAX_TEXT = 100
 MAX_PREFIX = 10
 
 
+def _breaks_table(area: Column, text: Column, prefix: Column) -> Column:
+    """True when a forecast row breaks a weather_forecast constraint."""
+    return (
+        area.isNull()
+        | (area == F.lit(""))
+        | (F.char_length(area) > MAX_TEXT)
+        | text.isNull()
+        | (F.char_length(text) > MAX_TEXT)
+        | F.coalesce(F.char_length(prefix) > MAX_PREFIX, F.lit(False))
+    )
+
+
 def forecast_rows(polls: DataFrame, rules: RuleBook) -> DataFrame:
-    """Flattened forecast rows plus the poll's ``fetched_at`` (needed to order batches)."""
+    """Flattened forecast rows plus the poll's ``fetched_at`` (to order batches) and ``poll_rejected``.
+
+    A poll's rows all come from one input row, so whether the poll breaks a
+    constraint anywhere is decided on that row with ``exists`` before it is
+    exploded: rejecting a poll whole needs no shuffle or join.
+    """
     ok = polls.dropDuplicates(["poll_id"]).where((F.col("code") == 0) & F.col("data").isNotNull())
     item = F.get(F.col("data.items"), 0)
     df = ok.select("poll_id", "fetched_at", item.alias("item")).where(F.col("item").isNotNull())
-    df = df.select("poll_id", "fetched_at", "item.update_timestamp", F.posexplode("item.forecasts").alias("forecast_pos", "f"))
+    rejected = F.coalesce(
+        F.exists("item.forecasts", lambda f: _breaks_table(f["area"], f["forecast"], rules.area_district(f["area"]))),
+        F.lit(False),
+    )
+    df = df.select(
+        "poll_id", "fetched_at", "item.update_timestamp", rejected.alias("poll_rejected"),
+        F.posexplode("item.forecasts").alias("forecast_pos", "f"),
+    )
     return df.select(
         "poll_id",
         "forecast_pos",
@@ -35,12 +59,13 @@ def forecast_rows(polls: DataFrame, rules: RuleBook) -> DataFrame:
         rules.rain_phrase_match(F.col("f.forecast")).alias("will_rain"),
         parse_iso_local(F.col("update_timestamp"), F.col("fetched_at")).alias("updated_at"),
         "fetched_at",
+        "poll_rejected",
     )
 
 
 def flatten_forecast(polls: DataFrame, rules: RuleBook) -> DataFrame:
     """One row per area of the first item of every successful poll."""
-    return forecast_rows(polls, rules).drop("fetched_at")
+    return forecast_rows(polls, rules).drop("fetched_at", "poll_rejected")
 
 
 def forecast_violations(rows: DataFrame) -> DataFrame:
@@ -64,6 +89,8 @@ def quarantine_forecast_rows(rows: DataFrame) -> DataFrame:
 
 def accepted_forecast_rows(rows: DataFrame) -> DataFrame:
     """Rows of polls with no violating row (a poll is rejected whole)."""
+    if "poll_rejected" in rows.columns:
+        return rows.where(~F.col("poll_rejected"))
     rejected = forecast_violations(rows).where(F.size("violations") > 0).select("poll_id").distinct()
     return rows.join(rejected, "poll_id", "left_anti")
 

@@ -8,7 +8,7 @@ accepted polls, which is one partial-aggregating ``max_by``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aedes.functions.rules import RuleBook
@@ -20,20 +20,49 @@ REALTIME_COLUMNS = ["area_name", "postal_prefix", "reading_value", "is_heavy_rai
 MAX_AREA = 100
 
 
+def _station_area(stations: Column, station_id: Column) -> Column:
+    """Name of the last station in the poll's list with this id; ``Unknown Area`` when none has it."""
+    station = F.try_element_at(F.filter(stations, lambda s: s["id"] == station_id), F.lit(-1))
+    return F.when(station.isNull(), F.lit(UNKNOWN_AREA)).otherwise(station["name"])
+
+
+def _reading_value(value: Column) -> Column:
+    return F.coalesce(F.nanvl(value, F.lit(None).cast("double")), F.lit(0.0))
+
+
+def _breaks_table(area: Column, value: Column) -> Column:
+    """True when a reading breaks a weather_realtime constraint (name length, decimal(5,2) range)."""
+    return area.isNull() | (F.char_length(area) > MAX_AREA) | F.round(value, 2).try_cast("decimal(5,2)").isNull()
+
+
 def rainfall_rows(polls: DataFrame, rules: RuleBook) -> DataFrame:
-    """One row per reading point of every successful poll, plus the poll's ``fetched_at``."""
+    """One row per reading point of every successful poll, plus ``fetched_at`` and ``poll_rejected``.
+
+    Whether a poll breaks a constraint anywhere is decided on its own row
+    (``exists`` over its points) before exploding, so rejecting a poll whole
+    needs no shuffle or join.
+    """
     ok = polls.dropDuplicates(["poll_id"]).where((F.col("code") == 0) & F.col("data").isNotNull())
+    stations = F.col("data.stations")
+    rejected = F.coalesce(
+        F.exists(
+            "data.readings",
+            lambda r: F.exists(
+                r["data"], lambda p: _breaks_table(_station_area(stations, p["stationId"]), _reading_value(p["value"]))
+            ),
+        ),
+        F.lit(False),
+    )
     readings = ok.select(
-        "poll_id", "fetched_at", F.col("data.stations").alias("stations"),
+        "poll_id", "fetched_at", stations.alias("stations"), rejected.alias("poll_rejected"),
         F.posexplode("data.readings").alias("reading_pos", "r"),
     )
     points = readings.select(
-        "poll_id", "fetched_at", "stations", "reading_pos", F.col("r.timestamp").alias("ts_text"),
+        "poll_id", "fetched_at", "stations", "poll_rejected", "reading_pos", F.col("r.timestamp").alias("ts_text"),
         F.posexplode("r.data").alias("point_pos", "p"),
     )
-    station = F.try_element_at(F.filter(F.col("stations"), lambda s: s["id"] == F.col("p.stationId")), F.lit(-1))
-    area = F.when(station.isNull(), F.lit(UNKNOWN_AREA)).otherwise(station["name"])
-    value = F.coalesce(F.nanvl(F.col("p.value"), F.lit(None).cast("double")), F.lit(0.0))
+    area = _station_area(F.col("stations"), F.col("p.stationId"))
+    value = _reading_value(F.col("p.value"))
     return points.select(
         "poll_id",
         "reading_pos",
@@ -45,11 +74,12 @@ def rainfall_rows(polls: DataFrame, rules: RuleBook) -> DataFrame:
         (value >= F.lit(HEAVY_RAIN_MM)).alias("is_heavy_rain"),
         parse_iso_local(F.col("ts_text"), F.col("fetched_at")).alias("recorded_at"),
         "fetched_at",
+        "poll_rejected",
     )
 
 
 def flatten_rainfall(polls: DataFrame, rules: RuleBook) -> DataFrame:
-    return rainfall_rows(polls, rules).drop("fetched_at")
+    return rainfall_rows(polls, rules).drop("fetched_at", "poll_rejected")
 
 
 def area_districts(names: DataFrame, rules: RuleBook) -> DataFrame:
@@ -87,11 +117,17 @@ def realtime_violations(rows: DataFrame) -> DataFrame:
     return rows.withColumn("violations", v)
 
 
+def accepted_rainfall_rows(rows: DataFrame) -> DataFrame:
+    """Rows of polls none of whose rows breaks a constraint (a poll is rejected whole)."""
+    if "poll_rejected" in rows.columns:
+        return rows.where(~F.col("poll_rejected"))
+    rejected = realtime_violations(rows).where(F.size("violations") > 0).select("poll_id").distinct()
+    return rows.join(rejected, "poll_id", "left_anti")
+
+
 def apply_rainfall_batches(rows: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """The real-time table after applying accepted polls in (fetched_at, poll_id) order."""
-    checked = realtime_violations(rows)
-    rejected = checked.where(F.size("violations") > 0).select("poll_id").distinct()
-    accepted = rows.join(rejected, "poll_id", "left_anti")
+    accepted = accepted_rainfall_rows(rows)
     payload = F.struct(
         "area_name",
         "postal_prefix",
