@@ -259,7 +259,9 @@ class ClusterInputs(Inputs):
         return sp.choose_buildings(unresolved, hits, probes, self.t.gazetteer, self.roads())
 
     def two_pass(self, fallback: bool = True) -> DataFrame:
-        resolved = self.resolved()
+        # The text pass feeds both the output rows and the choice of clusters
+        # for the second pass; computing it once keeps the search out of both.
+        resolved = materialize(self.resolved()) if fallback else self.resolved()
         buildings = self.buildings(resolved) if fallback else None
         return sp.geocode_clusters_two_pass(self.t.cluster_features, resolved, buildings)
 
@@ -314,7 +316,7 @@ def buildings_near_probes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def choose_buildings(spark: SparkSession, base_dir: str) -> DataFrame:
     ci = ClusterInputs(spark, base_dir)
-    return ci.buildings(ci.resolved())
+    return ci.buildings(materialize(ci.resolved()))
 
 
 def geocode_clusters_two_pass(spark: SparkSession, base_dir: str) -> DataFrame:
