@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
+"""Expected-result SQL (DuckDB dialect) for jobs whose output a SQL statement can state exactly.
 
 The statements live as ``.sql`` files beside the operator modules and read the
 raw tables as views named after them.  Tests compare each job with its SQL.

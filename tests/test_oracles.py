@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Jobs compared with their expected-result SQL, run by DuckDB over the same Parquet tables."""
 
 import datetime as dt
 import decimal
@@ -36,7 +36,7 @@ def duck(base_dir, sql):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(oracles.oracle_queries()))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_its_sql(spark, data_root, folder, name):
     base = str(data_root / folder)
     cols, expected = duck(base, oracles.oracle_queries()[name])
     df = getattr(jobs, name)(spark, base)
