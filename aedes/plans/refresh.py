@@ -57,8 +57,9 @@ def refresh_realtime_rainfall(spark: SparkSession, base_dir: str, store: TableSt
     i = Inputs(spark, base_dir)
     rows = i.rainfall_rows()
     st.quarantine("weather_realtime", rf.rejected_rainfall_polls(rows))
-    final = rf.apply_rainfall_batches(rows, existing=st.read("weather_realtime"))
-    table = st.write_version("weather_realtime", final)
+    days = rf.accepted_rainfall_rows(rows).select(F.to_date("recorded_at").alias("day")).distinct()
+    final = rf.apply_rainfall_batches(rows, existing=st.read_days("weather_realtime", days))
+    table = st.write_days("weather_realtime", final)
     st.export_csv("weather_realtime", rows.select("poll_id", *rf.REALTIME_COLUMNS))
     return table
 

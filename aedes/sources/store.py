@@ -21,6 +21,10 @@ from aedes.sources.schemas import STORED_TABLES, stored_schema
 
 _VERSION_PREFIX = "v="
 
+# Tables that grow with time are partitioned by the day of this column, so an
+# upsert rewrites only the days its batch touches.
+DAY_PARTITIONED = {"weather_realtime": "recorded_at", "weather_history": "record_date"}
+
 
 def constraint_violations(df: DataFrame, table: str) -> DataFrame:
     """``df`` plus ``violations``: every NOT NULL, length or numeric-range rule of ``table`` a row breaks.
@@ -94,13 +98,21 @@ class TableStore:
     def empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], stored_schema(table))
 
+    def _current_path(self, table: str) -> str | None:
+        versions = self._committed_versions(table)
+        return self.path(table, f"{_VERSION_PREFIX}{versions[-1]:06d}") if versions else None
+
+    def _read_folder(self, table: str, path: str) -> DataFrame:
+        cols = [c.name for c in STORED_TABLES[table]]
+        return self.spark.read.schema(stored_schema(table)).parquet(path).select(*cols)
+
     def read(self, table: str) -> DataFrame:
         """Newest committed version plus appended files; a typed empty frame if the table is absent."""
         schema = stored_schema(table)
         versions = self._committed_versions(table)
         parts = []
         if versions:
-            parts.append(self.spark.read.schema(schema).parquet(self.path(table, f"{_VERSION_PREFIX}{versions[-1]:06d}")))
+            parts.append(self._read_folder(table, self.path(table, f"{_VERSION_PREFIX}{versions[-1]:06d}")))
         appended = self._append_path(table, versions)
         if self.exists(f"{appended}/_SUCCESS"):
             parts.append(self.spark.read.schema(schema).parquet(appended))
@@ -114,11 +126,42 @@ class TableStore:
     def _conform(self, table: str, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in STORED_TABLES[table]])
 
+    def _with_day(self, table: str, df: DataFrame) -> DataFrame:
+        return self._conform(table, df).withColumn("day", F.to_date(F.col(DAY_PARTITIONED[table])))
+
     def write_version(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the table's next version and return it read back."""
         path = self._next_version_path(table)
-        self._conform(table, df).write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(stored_schema(table)).parquet(path)
+        if table in DAY_PARTITIONED:
+            self._with_day(table, df).write.mode("errorifexists").partitionBy("day").parquet(path)
+        else:
+            self._conform(table, df).write.mode("errorifexists").parquet(path)
+        return self._read_folder(table, path)
+
+    # ------------------------------------------------------- day partitions
+    def read_days(self, table: str, days: DataFrame) -> DataFrame:
+        """Current rows of a day-partitioned table in the given days (``days`` has a ``day`` column)."""
+        path = self._current_path(table)
+        if path is None:
+            return self.empty(table)
+        cols = [c.name for c in STORED_TABLES[table]]
+        rows = self.spark.read.schema(stored_schema(table)).parquet(path)
+        return rows.join(F.broadcast(days.select("day").distinct()), "day", "left_semi").select(*cols)
+
+    def write_days(self, table: str, df: DataFrame) -> DataFrame:
+        """Replace, in the current version, exactly the day partitions ``df`` has rows for.
+
+        The rows are checkpointed first, so the write never reads the
+        partitions it replaces; untouched days are not rewritten.
+        """
+        from aedes.session import materialize
+
+        path = self._current_path(table)
+        if path is None:
+            return self.write_version(table, df)
+        rows = materialize(self._with_day(table, df))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+        return self.read(table)
 
     # -------------------------------------------------------------- writes
     def append(self, table: str, df: DataFrame) -> int:
@@ -130,7 +173,15 @@ class TableStore:
         return int(obs.get.get("rows", 0))
 
     def upsert(self, table: str, batch: DataFrame, keys: list[str]) -> DataFrame:
-        """Insert new keys and overwrite every other column of existing ones (batch is one row per key)."""
+        """Insert new keys and overwrite every other column of existing ones (batch is one row per key).
+
+        Day-partitioned tables only read and rewrite the days the batch touches.
+        """
+        if table in DAY_PARTITIONED:
+            days = self._with_day(table, batch).select("day").distinct()
+            current = self.read_days(table, days)
+            merged = current.join(batch.select(*keys).distinct(), keys, "left_anti").unionByName(self._conform(table, batch))
+            return self.write_days(table, merged)
         current = self.read(table)
         merged = current.join(batch.select(*keys).distinct(), keys, "left_anti").unionByName(self._conform(table, batch))
         return self.write_version(table, merged)

@@ -146,3 +146,13 @@ def test_constraint_violations_follow_declared_schema(spark):
     hist = spark.createDataFrame([("a", None, dt.date(2026, 5, 1), 1234.5, None)],
                                  "area_name string, postal_prefix string, record_date date, total_rainfall_mm double, is_catalyst_day boolean")
     assert constraint_violations(hist, "weather_history").first().violations == ["total_rainfall_mm_out_of_range"]
+
+
+def test_realtime_refresh_touches_only_its_days_and_is_idempotent(spark, sf001, store):
+    first = rows(refresh.refresh_realtime_rainfall(spark, sf001, store))
+    again = rows(refresh.refresh_realtime_rainfall(spark, sf001, store))
+    assert first == again == rows(jobs.Inputs(spark, sf001).realtime_table())
+    history = rows(refresh.refresh_rain_history(spark, sf001, store))
+    assert history == rows(refresh.refresh_rain_history(spark, sf001, store))
+    store.reset(["weather_realtime"])
+    assert store.read("weather_realtime").count() == 0
