@@ -255,3 +255,39 @@ def test_resolve_and_simple_geocoder(spark, base):
             assert s.POSTAL == (kw["value"] + "0000" if kw else "")
             assert s.ROAD_NAME == (kw["pattern"] if kw else "")
         assert s.VERIFIED == ("Y" if s.POSTAL else "N") and s.POSTAL_PREFIX == s.POSTAL[:2]
+
+
+def test_daily_rainfall_names_as_of_date(spark, base):
+    seen, ok = set(), []
+    for p in table(base, "rain_days"):
+        if p["payload_id"] in seen or p["code"] != 0 or p["data"] is None:
+            continue
+        seen.add(p["payload_id"])
+        ok.append(p)
+    best = {}
+    for p in ok:
+        k = (p["requested_date"], p["page"])
+        if k not in best or (p["fetched_at"], p["payload_id"]) > (best[k]["fetched_at"], best[k]["payload_id"]):
+            best[k] = p
+    meta = {}
+    for p in best.values():
+        for pos, s in enumerate(p["data"]["stations"] or []):
+            sid = s["id"] or s["device_id"]
+            name = s["name"] or s["area"]
+            if sid and name:
+                key = (sid, p["requested_date"])
+                order = (p["page"], p["payload_id"], pos)
+                if key not in meta or order > meta[key][0]:
+                    meta[key] = (order, name)
+    got = {(r.station_id, r.record_date): r.station_name for r in jobs.daily_rainfall(spark, base).collect()}
+    for (sid, day), name in got.items():
+        known = [(d, n) for (s, d), (_, n) in meta.items() if s == sid and d <= day]
+        assert name == (max(known)[1] if known else f"Station-{sid}")
+
+
+def test_union_counts_every_source(spark, base):
+    raw = jobs.union_wait_feeds(spark, base)
+    n_feed = len({r["ingest_seq"] for r in table(base, "wait_feed")})
+    n_table = jobs.extract_wait_matrix(spark, base).count()
+    n_cards = jobs.extract_wait_cards(spark, base).count()
+    assert raw.count() == n_feed + n_table + n_cards
