@@ -17,6 +17,7 @@ from aedes.operators import history as hs
 from aedes.operators import rainfall as rf
 from aedes.operators import waits as wt
 from aedes.plans.jobs import ClusterInputs, Inputs
+from aedes.session import materialize
 from aedes.sources.schemas import INPUT_SCHEMAS, SIMPLE_GEOCODER_COLUMNS, STORED_KEYS, STORED_TABLES, TWO_PASS_GEOCODER_COLUMNS
 from aedes.sources.store import TableStore, constraint_violations
 
@@ -35,7 +36,8 @@ def refresh_wait_times(spark: SparkSession, base_dir: str, store: TableStore | N
     100 characters, hours above 99.99) in any of its rows rejects it whole.
     """
     st = _store(spark, store)
-    raw = Inputs(spark, base_dir).raw_waits()
+    # Quarantine, batch rejection and cleaning all read the extracted rows; extract once.
+    raw = materialize(Inputs(spark, base_dir).raw_waits())
     q = wt.quarantine_wait_records(raw)
     st.quarantine("hospital_wait_times", q)
     batch = F.struct("source_kind", "source_id")
@@ -55,7 +57,7 @@ def refresh_realtime_rainfall(spark: SparkSession, base_dir: str, store: TableSt
     """Upsert live rainfall polls (one batch each, in fetch order) into weather_realtime."""
     st = _store(spark, store)
     i = Inputs(spark, base_dir)
-    rows = i.rainfall_rows()
+    rows = materialize(i.rainfall_rows())
     st.quarantine("weather_realtime", rf.rejected_rainfall_polls(rows))
     days = rf.accepted_rainfall_rows(rows).select(F.to_date("recorded_at").alias("day")).distinct()
     final = rf.apply_rainfall_batches(rows, existing=st.read_days("weather_realtime", days))
@@ -67,7 +69,7 @@ def refresh_realtime_rainfall(spark: SparkSession, base_dir: str, store: TableSt
 def refresh_forecast(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Upsert forecast polls (one batch each, in fetch order) into weather_forecast on area_name."""
     st = _store(spark, store)
-    rows = Inputs(spark, base_dir).forecast_rows()
+    rows = materialize(Inputs(spark, base_dir).forecast_rows())
     st.quarantine("weather_forecast", fc.quarantine_forecast_rows(rows))
     final = fc.apply_forecast_batches(rows, existing=st.read("weather_forecast"))
     table = st.write_version("weather_forecast", final)
