@@ -154,6 +154,47 @@ def routing_by_scenario(scenarios: DataFrame, latest: DataFrame, top_k: int = TO
     )
 
 
+def rank_hospitals_by_scenario(latest: DataFrame, hospitals: DataFrame, top_k: int = TOP_K) -> DataFrame:
+    """Top hospitals per (will_rain, peak_factor), reading the latest-wait table once.
+
+    Same result as ``routing_by_scenario(travel_time_scenarios(latest, ...), latest)``,
+    but the wait carried along with the hospital name, so the plan that
+    produces ``latest`` runs a single time.
+    """
+    base = hospitals.select("hospital_name", F.col("base_travel_minutes").alias("_base")).dropDuplicates(["hospital_name"])
+    df = (
+        latest.select("hospital_name", "wait_time_hrs")
+        .join(base, "hospital_name", "left")
+        .select(
+            "hospital_name",
+            wait_minutes(F.col("wait_time_hrs")).alias("wait_minutes"),
+            F.coalesce("_base", F.lit(DEFAULT_BASE_MINUTES)).alias("base_minutes"),
+            F.explode(_scenarios()).alias("s"),
+        )
+        .select("hospital_name", "wait_minutes", "base_minutes", "s.will_rain", "s.peak_factor")
+    )
+    travel, within = adjusted_travel(F.col("base_minutes"), F.col("will_rain"), F.col("peak_factor"))
+    df = df.select(
+        "will_rain",
+        "peak_factor",
+        "hospital_name",
+        travel.alias("travel_minutes"),
+        "wait_minutes",
+        (travel + F.col("wait_minutes")).alias("total_minutes"),
+        within.alias("within_30"),
+        delay_factors(F.col("will_rain"), F.col("peak_factor")).alias("factors"),
+    )
+    w = Window.partitionBy("will_rain", "peak_factor").orderBy("total_minutes", "hospital_name")
+    return (
+        df.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= top_k)
+        .select(
+            "will_rain", "peak_factor", "rank", "hospital_name", "travel_minutes", "wait_minutes", "total_minutes",
+            "within_30", "factors",
+        )
+    )
+
+
 def routable_requests(requests: DataFrame, rules: RuleBook) -> DataFrame:
     """Distinct valid requests with a time, tagged with region and peak factor."""
     code = strip_ws(F.col("postal_code"))

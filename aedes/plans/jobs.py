@@ -51,10 +51,6 @@ class Inputs:
     def latest_waits(self) -> DataFrame:
         return wt.latest_waits(self.clean_waits())
 
-    def latest_waits_materialized(self) -> DataFrame:
-        """The (small) latest-wait table, computed once for plans that read it twice."""
-        return materialize(self.latest_waits())
-
     # ---- forecasts
     def forecast_rows(self) -> DataFrame:
         return fc.forecast_rows(self.t.forecast_polls, self.rules)
@@ -80,8 +76,7 @@ class Inputs:
         return rt.travel_time_scenarios(self.latest_waits(), self.t.hospitals)
 
     def ranked(self) -> DataFrame:
-        latest = self.latest_waits_materialized()
-        return rt.routing_by_scenario(rt.travel_time_scenarios(latest, self.t.hospitals), latest)
+        return rt.rank_hospitals_by_scenario(self.latest_waits(), self.t.hospitals)
 
     def recommendations(self) -> DataFrame:
         return rt.recommend_hospitals(self.t.requests, self.rain_flags(), self.ranked(), self.rules)
