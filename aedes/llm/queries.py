@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aedes.llm.decontamination import mark_benchmark_passages
+from aedes.llm.identifiers import KINDS, find_identifiers, write_spans
+from aedes.llm.language import identify_languages
 from aedes.llm.mixing import mix_sources, repeating_weights
+from aedes.llm.near_duplicates import near_duplicates
 from aedes.llm.quality import judge_quality, measure_quality
 from aedes.llm.sharding import balanced_shards
 from aedes.llm.text import n_words, scratch_path, stored
@@ -53,3 +57,37 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"), F.coalesce(F.md5(text.cast("binary")), F.lit("")).alias("link"))
     placed = balanced_shards(docs, 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def extract_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spans of personal identifiers in every document, by fixed patterns and by learned contexts."""
+    found = find_identifiers(table(spark, base_dir, "documents").select("doc_id", "text"))
+    of_kind = lambda k: F.size(F.filter("fixed_spans", lambda s: s["kind"] == k)).cast("long")
+    counts = [of_kind(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    every = F.sort_array(F.concat("fixed_spans", "learned_spans"))
+    return found.select("doc_id", *counts, F.sha2(write_spans(F.col("fixed_spans")), 256).alias("base_sha256"), write_spans(every).alias("spans"))
+
+
+def join_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-identical texts each document belongs to, and how many documents it is linked to."""
+    found = near_duplicates(table(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
+    least = found.groupBy("group").agg(F.min("doc_id").alias("class_id"))
+    return found.join(least, "group").select("doc_id", "class_id", F.col("links").alias("n_links"))
+
+
+def predict_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict every document's language from filters learned on four fifths of the labelled documents."""
+    docs = table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = docs.select("doc_id", "text", "lang", held_out.alias("held_out"))
+    return identify_languages(docs, docs.where(~F.col("held_out")), keep=["doc_id", "held_out"])
+
+
+def find_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words and benchmark items that each document shares with the benchmark, in windows of ten words."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    found = mark_benchmark_passages(docs, table(spark, base_dir, "benchmark"), keep=["doc_id"])
+    n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    items = F.sort_array(F.transform("hit_items", lambda i: i.cast("string")))
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("hit_items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
