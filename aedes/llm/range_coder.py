@@ -36,7 +36,7 @@ class Model:
         self.after_two = np.zeros(1 << PAIR_BITS, np.int32)
         self.counts = np.zeros(vocabulary, np.int64)
         self.wins = np.ones(32 * 3)
-        self.last, self.pair = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
+        self.last, self.pair = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self.recent, self.waiting, self.seen = [], 0, 0
         self.refit()
 
@@ -80,7 +80,7 @@ class Model:
     def lookup(self, value: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the values."""
         slot = np.maximum(value - self.from_zero, 0) / self.rest  # exact enough: both are below 2**31
-        ids = self.id_at.take(slot.astype(np.int64), mode="clip")
+        ids = self.id_at.take(slot.astype(np.int64), mode="clip").astype(np.int64)
         np.copyto(ids, self.guess_one, where=value < self.from_zero)
         np.copyto(ids, self.guess_two, where=value < self.from_one)
         return ids
@@ -88,12 +88,11 @@ class Model:
     def learn(self, ids: np.ndarray) -> None:
         order = np.where(self.right_two, 0, 2 - self.right_one)
         self.wins += np.bincount(self.state * 3 + order, minlength=96)
-        fresh = ids << 2
+        fresh = (ids << 2).astype(np.int32)
         for table, at, old, right in ((self.after_two, self.pair, self.two, self.right_two),
                                       (self.after_one, self.last, self.one, self.right_one)):
-            trust = old & 3
-            table[at] = np.where(right, old + (trust < 3), np.where(trust == 0, fresh, old - 1))
-        self.pair = ((self.last * np.int32(40503) + ids) * np.int32(0x1E3779B1) >> np.int32(13)) & np.int32((1 << PAIR_BITS) - 1)
+            table[at] = np.where(right, np.minimum(old + 1, old | 3), fresh)
+        self.pair = (self.last * 40503 + ids) & ((1 << PAIR_BITS) - 1)
         self.last = ids
         self.recent.append(ids)
         self.waiting += len(ids)
@@ -111,7 +110,7 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     if not len(ids):
         return b""
     lanes, steps = _lanes(len(ids))
-    grid = np.zeros(lanes * steps, np.int32)
+    grid = np.zeros(lanes * steps, np.int64)
     grid[: len(ids)] = ids
     columns = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     model = Model(vocabulary, lanes, decoding=False)

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,7 @@ from aedes.llm.range_coder import decode, encode
 from aedes.llm.text import slices
 
 BLOCK_IDS = 1 << 20
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 400_000
 BLOCK_SCHEMA = ("part int, seq int, start bigint, doc_id array<bigint>, n_tokens array<int>, ids binary, "
                 "crc32 bigint, vocabulary int")
 
@@ -44,8 +45,8 @@ class TextEncoder:
     """Encodes whole texts with a tokenizer, remembering the ids of words already seen.
 
     Byte-level tokenizers never join text across a single space between two
-    other characters, so such a text is the sum of its words.  Texts with other
-    white space next to white space are encoded in one piece.
+    other characters, so such a text is the sum of its words.  Texts where white
+    space meets white space are encoded in one piece.
     """
 
     def __init__(self, path: str) -> None:
@@ -53,48 +54,64 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.by_words = "ByteLevel" in type(self.tokenizer.pre_tokenizer).__name__
-        self.gaps = re.compile(r"\s\s|^\s|\s$|<\|")
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _learn(self, words: set[str]) -> None:
-        """Add the ids of new words; ASCII letters, with or without a closing stop or comma, skip the splitter."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        tokenize, others = self.tokenizer.model.tokenize, []
-        for word in words:
-            stem = word[:-1] if word[-1:] in (",", ".") else word
-            if stem.isascii() and stem.isalpha():
-                ids = [t.id for t in tokenize("Ġ" + stem)]
-                if stem is not word:
-                    ids += [t.id for t in tokenize(word[-1])]
-                self.known[word] = np.array(ids, "<u4").tobytes()
-            else:
-                others.append(word)
-        self.known.update(zip(others, self._ids([" " + w for w in others])))
+        self.known = KnownWords(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        whole = [not self.by_words or bool(self.gaps.search(t)) for t in texts]
-        apart = iter(self._ids([t for t, w in zip(texts, whole) if w]))
-        split = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
-        first = iter(self._ids([words[0] for words in split if words]))
-        new = set().union(*(words[1:] for words in split)).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known.clear()
-                new = set().union(*(words[1:] for words in split))
-            self._learn(new)
-        get = self.known.__getitem__
-        return [next(apart) if w else next(first) + b"".join(map(get, words[1:])) for w, words in zip(whole, split)]
+        out = []
+        for text in texts:
+            first, *words = text.split(" ")
+            if self.by_words and first and not first[-1].isspace() and "<|" not in first:
+                try:
+                    out.append(self.known.encode(first) + b"".join(map(self.known.__getitem__, words)))
+                    continue
+                except TypeError:  # a word that cannot be encoded alone
+                    pass
+            out.append(self.known.encode(text))
+        return out
 
     def vocabulary(self) -> int:
         return self.tokenizer.get_vocab_size(with_added_tokens=True)
 
 
+class KnownWords(dict):
+    """Ids of words that follow a space; None for those next to more white space or with a control string."""
+
+    # Letters of Latin alphabets, then other marks but the apostrophe: the tokenizer always splits between them.
+    PARTS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+    # Byte-level vocabularies write these bytes as the same character and number the others from 256.
+    SAME = [*range(33, 127), *range(161, 173), *range(174, 256)]
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer = tokenizer
+        others = (b for b in range(256) if b not in self.SAME)
+        self.letters = {b: 256 + i for i, b in enumerate(others)}
+        self.marks = {"": b""}
+
+    def encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def _ids(self, part: str) -> bytes:
+        letters = part if part[1:].isascii() else part.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes | None:
+        parts = self.PARTS.fullmatch(word)
+        if parts:
+            stem, marks = parts.groups()
+            if marks not in self.marks:
+                self.marks[marks] = self._ids(marks)
+            ids = (self.get(stem) if marks else None) or self._ids("Ġ" + stem if stem.isascii() else " " + stem)
+            ids += self.marks[marks]
+        elif not word or word[0].isspace() or word[-1].isspace() or "<|" in word:
+            ids = None
+        else:
+            ids = self.encode(" " + word)
+        if len(self) < KNOWN_WORDS:  # frequent words come early; later ones are encoded each time
+            self[word] = ids
+        return ids
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
                       text_col: str = "text") -> None:
     """Encode every text, append ``end_id`` and write the blocks in ascending order of ``id_col`` to ``path``.
