@@ -2,33 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aedes.llm.text import stored
 
 
-def connected_components(edges: DataFrame, rounds: int = 50) -> DataFrame:
+def _link_to_least(edges: DataFrame, both_ends: bool) -> tuple[DataFrame, int]:
+    """Link the neighbours ``b`` of every node ``a`` to its least neighbour; also count the links that changed.
+
+    The least neighbours are stored, so that Spark deals both sides of the join
+    anew and can split a node with many neighbours.
+    """
+    least = stored(edges.groupBy("a").agg(F.min("b").alias("m")), "components")
+    seen = Observation()
+    if both_ends:  # b < a: both the node and its neighbours go to the least one
+        joined = edges.join(least, "a").observe(seen, F.count_if(F.col("m") != F.col("b")).alias("changed"))
+        links = joined.select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("e")).select("e.a", F.col("e.m").alias("b"))
+    else:  # neighbours greater than the node go to the least one, or to the node if that is less
+        joined = edges.where("b > a").join(least, "a").observe(seen, F.count_if(F.col("m") < F.col("a")).alias("changed"))
+        links = joined.select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+    links = stored(links.where("a <> b").distinct(), "components")
+    return links, seen.get["changed"]
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the component's least node) for every node of ``edges`` (columns ``a`` and ``b``).
 
-    Each round links a node's greater neighbours to its least one, then its
-    lesser neighbours, until nothing changes.  Edges stay as many as there were,
-    and no node's neighbours are gathered in one row.
+    Rounds alternate between linking a node's greater neighbours to its least
+    one and linking its lesser neighbours, until every link leads to a root.
+    Edges stay as many as there were, and no node's neighbours are gathered in
+    one row.
     """
-    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
-    seen = None
-    for _ in range(rounds):
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges, changed = stored(edges, "components"), 1
+    while changed:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        # Stored, so that Spark deals both sides of the join anew and can split a node with many neighbours.
-        least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "components")
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
-        large = stored(large, "components")
-        least = stored(large.groupBy("a").agg(F.min("b").alias("m")), "components")
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        edges = stored(small.select("e.*").where("a <> b").distinct(), "components")
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
+        edges, changed = _link_to_least(both, both_ends=False)
+        if changed:
+            edges, _ = _link_to_least(edges, both_ends=True)
     roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())

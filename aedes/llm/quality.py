@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aedes.llm.text import WORD
+from aedes.llm.text import WORD, stored
 
 # Measures and the cutoffs tried for each; a document is rejected above a cutoff.
 CUTOFFS = {
@@ -101,16 +101,14 @@ def safe_cutoffs(measured: DataFrame, labels: DataFrame, stratum_col: str = "lan
     levels = known.select("stratum", "quality", F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), above(m).alias("level")) for m in CUTOFFS])).alias("x")).select("stratum", "quality", "x.*")
     good, bad = F.count_if(F.col("quality") > 0), F.count_if(F.col("quality") <= 0)
-    levels = levels.groupBy("stratum", "measure", "level").agg(good.alias("good"), bad.alias("bad"))
     # From here on there are a few rows per stratum.
+    levels = stored(levels.groupBy("stratum", "measure", "level").agg(good.alias("good"), bad.alias("bad")), "levels")
     per = Window.partitionBy("stratum", "measure")
     down = per.orderBy(F.desc("level"))
     sums = levels.select("stratum", "measure", "level", F.sum("good").over(per).alias("n"),
                          F.sum("good").over(down).alias("k"), F.sum("bad").over(down).alias("hits")).where("level > 0")
-    tests = levels.agg(F.count_distinct(F.coalesce("stratum", F.lit("")), F.col("stratum").isNull()).alias("strata"))
-    sums = sums.join(F.broadcast(tests))
     share = F.lit(limit / len(CUTOFFS))
-    n_tests = F.col("strata") * sum(map(len, CUTOFFS.values()))
+    n_tests = max(1, levels.select("stratum").distinct().count()) * sum(map(len, CUTOFFS.values()))
     # Above the limit itself no bound can hold, so the sum below has few terms.
     proved = sums.where(F.col("k") <= F.col("n") * share).where(
         chance_of_at_most(F.col("k"), F.col("n"), share) <= F.lit(error) / n_tests)
