@@ -8,3 +8,10 @@ tables by ``aedes.plans.jobs``.
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers are sent by value, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

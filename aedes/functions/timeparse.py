@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 LOCAL_OFFSET_MINUTES = 8 * 60
 
-_OFFSET = r"(Z|z|[+-][0-9]{2}(?::?[0-9]{2})?)$"
+# An offset only follows a time of day, so the day of a plain date is not taken for one.
+_OFFSET = r"(?<=[T ][0-9:.]{2,18})(Z|z|[+-][0-9]{2}(?::?[0-9]{2})?)$"
 
 
 def parse_iso_local(text: Column, fallback: Column, local_offset_minutes: int = LOCAL_OFFSET_MINUTES) -> Column:
@@ -21,6 +22,10 @@ def parse_iso_local(text: Column, fallback: Column, local_offset_minutes: int =
     suffix = F.regexp_extract(text, _OFFSET, 1)
     has_offset = suffix != F.lit("")
     base = F.regexp_replace(text, _OFFSET, "")
+    # The compact form 20260501T080000 becomes the one with separators.
+    base = F.regexp_replace(base, r"^([0-9]{4})([0-9]{2})([0-9]{2})(?=T|$)", "$1-$2-$3")
+    base = F.regexp_replace(base, r"(?<=T)([0-9]{2})([0-9]{2})(?=$|[0-9])", "$1:$2")
+    base = F.regexp_replace(base, r"(?<=T[0-9]{2}:[0-9]{2})([0-9]{2})", ":$1")
     local = F.when(base.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}(:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?)?$"),
                    base.try_cast("timestamp_ntz"))
     sign = F.when(F.substring(suffix, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))

@@ -99,16 +99,20 @@ def _non_empty_items(text: Column, sep: str) -> Column:
     return F.filter(F.transform(F.split(text, sep), strip_ws), lambda s: s != F.lit(""))
 
 
-_PAREN_RE = rf"^(.*?){WS}*\(([^)]*)\){WS}*$"
+def _closing_bracket(segment: Column) -> Column:
+    """The text of the bracket that ends a segment, or null."""
+    last = F.substring_index(F.substring(segment, F.lit(1), F.length(segment) - 1), ")", -1)
+    return F.when(segment.endswith(")") & last.contains("("), F.substring(last, F.instr(last, "(") + 1, F.length(last)))
 
 
 def locality_queries(locality: Column) -> Column:
     """array<struct<query, kind>>: ordered, de-duplicated address queries of a locality."""
 
     def segment_queries(seg: Column) -> Column:
-        matched = seg.rlike(_PAREN_RE)
-        road_text = F.when(matched, F.regexp_extract(seg, _PAREN_RE, 1)).otherwise(seg)
-        paren = F.when(matched, strip_ws(F.regexp_extract(seg, _PAREN_RE, 2)))
+        bracket = _closing_bracket(seg)
+        before = F.substring(seg, F.lit(1), F.length(seg) - F.length(bracket) - 2)
+        road_text = F.coalesce(strip_ws(before), seg)
+        paren = strip_ws(bracket)
         items = _non_empty_items(road_text, ",")
         first_words = words(F.get(items, 0))
         base = F.array_join(F.slice(first_words, 1, F.greatest(F.size(first_words) - 1, F.lit(0))), " ")

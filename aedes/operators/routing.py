@@ -236,8 +236,8 @@ def regional_demand_summary(recommendations: DataFrame) -> DataFrame:
         recommendations.where(F.col("rank") == 1)
         .groupBy("region", "hospital_name")
         .agg(
-            F.count_distinct("request_id").alias("requests"),
-            F.count_distinct(F.when(F.col("within_30"), F.col("request_id"))).alias("within_30_requests"),
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if("within_30").alias("within_30_requests"),
             F.avg("total_minutes").alias("avg_total_minutes"),
         )
     )

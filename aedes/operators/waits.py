@@ -21,14 +21,14 @@ MAX_NAME_LENGTH = 100
 MAX_WAIT_HOURS = 99.99
 
 _TABLE_RE = (
-    r"(?is)<table\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?dataTable(?:\s[^\"']*)?[\"'][^>]*>(.*?)(?:</table\s*>|$)"
+    r"(?is)<table\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?(?-i:dataTable)(?:\s[^\"']*)?[\"'][^>]*>(.*?)(?:</table\s*>|$)"
 )
-_TABLE_OPEN_RE = r"(?is)<table\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?dataTable(?:\s[^\"']*)?[\"'][^>]*>"
+_TABLE_OPEN_RE = r"(?is)<table\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?(?-i:dataTable)(?:\s[^\"']*)?[\"'][^>]*>"
 _ROW_RE = r"(?is)<tr\b[^>]*>(.*?)(?=</tr\s*>|<tr\b|</table|$)"
 _CELL_TAG_RE = r"(?is)<(t[dh])\b[^>]*>"
 _CELL_RE = r"(?is)<t[dh]\b[^>]*>(.*?)(?=</t[dh]\s*>|<t[dh]\b|$)"
 _CARD_START_RE = (
-    r"(?is)(?=<div\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?s-edq-primary-card(?:\s[^\"']*)?[\"'])"
+    r"(?is)(?=<div\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?(?-i:s-edq-primary-card)(?:\s[^\"']*)?[\"'])"
 )
 _DIV_TAG_RE = r"(?is)(?=</?div\b)"
 
@@ -189,7 +189,9 @@ def _parsed(raw: DataFrame) -> DataFrame:
     digits = first_int_text(F.col("doctor_wait_time"))
     low = F.lower(F.col("doctor_wait_time"))
     mult = F.when(F.contains(low, F.lit("hour")) | F.contains(low, F.lit("hr")), F.lit(60)).otherwise(F.lit(1))
-    minutes = digits.try_cast("decimal(38,0)") * mult
+    # More than nine digits can only be an overflow; such text never reaches the multiplication.
+    short = F.length(F.regexp_replace(digits, "^0+", "")) <= 9
+    minutes = F.when(short, digits.cast("decimal(38,0)")) * mult
     hours = F.round(minutes / F.lit(60), 2)
     name = strip_ws(F.col("hospital_name"))
     return raw.select(

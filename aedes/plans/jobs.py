@@ -156,7 +156,7 @@ def travel_time_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def routing_by_scenario(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Inputs(spark, base_dir).ranked()
+    return Inputs(spark, base_dir).ranked().drop("factors")
 
 
 def recommend_hospitals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,8 +216,11 @@ def recent_rainfall(spark: SparkSession, base_dir: str) -> DataFrame:
 class ClusterInputs(Inputs):
     """Cluster features and the gazetteer searches derived from them."""
 
-    def typed(self) -> DataFrame:
-        return cl.read_cluster_features(self.t.cluster_features)
+    def typed(self, newest_only: bool = False) -> DataFrame:
+        features = self.t.cluster_features
+        if newest_only:
+            features = features.where(F.col("snapshot_file") == features.select(F.max("snapshot_file")).scalar())
+        return cl.read_cluster_features(features)
 
     def exploded(self) -> DataFrame:
         return cl.explode_localities(self.t.cluster_features)
@@ -228,8 +231,10 @@ class ClusterInputs(Inputs):
             queries = queries.unionByName(self.exploded().select("query"))
         return gc.search_gazetteer(queries, self.t.gazetteer, self.rules)
 
-    def simple(self) -> DataFrame:
-        return gc.geocode_clusters_simple(self.typed(), self.search(simple_only=True), self.rules)
+    def simple(self, newest_only: bool = False) -> DataFrame:
+        typed = self.typed(newest_only)
+        found = gc.search_gazetteer(gc.simple_queries(typed), self.t.gazetteer, self.rules)
+        return gc.geocode_clusters_simple(typed, found, self.rules)
 
     def resolved(self) -> DataFrame:
         exploded = self.exploded()
@@ -241,23 +246,23 @@ class ClusterInputs(Inputs):
     def centroids(self) -> DataFrame:
         return cl.cluster_centroids(self.typed())
 
-    def probes(self) -> DataFrame:
-        return cl.probe_points(self.centroids())
+    def probes(self, max_points: int = 5) -> DataFrame:
+        return cl.probe_points(self.centroids(), max_points)
 
     def hits(self) -> DataFrame:
         return sp.buildings_near_probes(self.probes(), self.t.gazetteer)
 
-    def buildings(self, resolved: DataFrame) -> DataFrame:
+    def buildings(self, resolved: DataFrame, max_points: int = 5) -> DataFrame:
         unresolved = sp.unresolved_features(self.t.cluster_features, resolved)
-        probes = self.probes().join(unresolved, cl.FEATURE_KEY, "left_semi")
+        probes = self.probes(max_points).join(unresolved, cl.FEATURE_KEY, "left_semi")
         hits = sp.buildings_near_probes(probes, self.t.gazetteer)
         return sp.choose_buildings(unresolved, hits, probes, self.t.gazetteer, self.roads())
 
-    def two_pass(self, fallback: bool = True) -> DataFrame:
+    def two_pass(self, fallback: bool = True, max_points: int = 5) -> DataFrame:
         # The text pass feeds both the output rows and the choice of clusters
         # for the second pass; computing it once keeps the search out of both.
         resolved = materialize(self.resolved()) if fallback else self.resolved()
-        buildings = self.buildings(resolved) if fallback else None
+        buildings = self.buildings(resolved, max_points) if fallback else None
         return sp.geocode_clusters_two_pass(self.t.cluster_features, resolved, buildings)
 
 

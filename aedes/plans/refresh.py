@@ -15,6 +15,7 @@ from aedes.operators import forecast as fc
 from aedes.operators import geocode as gc
 from aedes.operators import history as hs
 from aedes.operators import rainfall as rf
+from aedes.operators import spatial as sp
 from aedes.operators import waits as wt
 from aedes.plans.jobs import ClusterInputs, Inputs
 from aedes.session import materialize
@@ -47,11 +48,26 @@ def refresh_wait_times(spark: SparkSession, base_dir: str, store: TableStore | N
     out_path = st.path("_batches", "hospital_wait_times")
     clean.write.mode("overwrite").parquet(out_path)
     appended = spark.read.parquet(out_path)
-    st.append("hospital_wait_times", appended)
+    count = spark.range(1).select(F.lit(st.append("hospital_wait_times", appended)).cast("long").alias("appended_rows"))
+    count.write.mode("append").parquet(st.path("_reports", "hospital_wait_times_appended"))
     st.export_csv("hospital_wait_times", appended)
     return appended
 
 
+def quarantine_wait_records(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Write the wait records that cleaning or validation rejects to the quarantine table and return them."""
+    st = _store(spark, store)
+    return spark.read.parquet(st.quarantine("hospital_wait_times", wt.quarantine_wait_records(Inputs(spark, base_dir).raw_waits())))
+
+
+def quarantine_forecast_rows(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Write forecast rows that break a constraint to the quarantine table, and list their polls as rejected."""
+    st = _store(spark, store)
+    rows = spark.read.parquet(st.quarantine("weather_forecast", fc.quarantine_forecast_rows(Inputs(spark, base_dir).forecast_rows())))
+    st.quarantine("rejected_forecast_polls", rows.select("poll_id").distinct())
+    return rows
+
+
 # ---------------------------------------------------------------- rainfall
 def refresh_realtime_rainfall(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Upsert live rainfall polls (one batch each, in fetch order) into weather_realtime."""
@@ -62,7 +78,7 @@ def refresh_realtime_rainfall(spark: SparkSession, base_dir: str, store: TableSt
     days = rf.accepted_rainfall_rows(rows).select(F.to_date("recorded_at").alias("day")).distinct()
     final = rf.apply_rainfall_batches(rows, existing=st.read_days("weather_realtime", days))
     table = st.write_days("weather_realtime", final)
-    st.export_csv("weather_realtime", rows.select("poll_id", *rf.REALTIME_COLUMNS))
+    st.export_csv("weather_realtime", rf.accepted_rainfall_rows(rows).select("poll_id", *rf.REALTIME_COLUMNS))
     return table
 
 
@@ -161,9 +177,7 @@ def refresh_dengue_clusters(spark: SparkSession, base_dir: str, store: TableStor
     """Geocode the newest snapshot, clean and grade it, and replace dengue_clusters with it."""
     st = _store(spark, store)
     ci = ClusterInputs(spark, base_dir)
-    simple = ci.simple()
-    newest = simple.select(F.max("snapshot_file")).scalar()
-    text = _simple_csv(st, simple.where(F.col("snapshot_file") == newest), "dengue_cluster_postal_codes_latest")
+    text = _simple_csv(st, ci.simple(newest_only=True), "dengue_cluster_postal_codes_latest")
     dropped_duplicate_rows(text).write.mode("overwrite").parquet(st.path("_reports", "dengue_clusters_dropped"))
     graded = gc.classify_clusters(text.dropDuplicates(SIMPLE_GEOCODER_COLUMNS))
     st.replace("dengue_clusters", graded)
@@ -178,13 +192,18 @@ def dropped_duplicate_rows(text: DataFrame) -> DataFrame:
 
 
 def geocode_clusters_two_pass(spark: SparkSession, base_dir: str, store: TableStore | None = None,
-                              fallback: bool = True) -> DataFrame:
-    """Two-pass geocoder output, exported as its own 16-column CSV."""
+                              fallback: bool = True, max_points: int = 5) -> DataFrame:
+    """Two-pass geocoder output, exported as its own 16-column CSV, with a report of its coverage.
+
+    ``max_points`` is how many points of an unresolved polygon are probed for buildings.
+    """
     st = _store(spark, store)
-    rows = ClusterInputs(spark, base_dir).two_pass(fallback=fallback)
+    inputs = ClusterInputs(spark, base_dir)
+    rows = inputs.two_pass(fallback=fallback, max_points=max_points)
     path = st.path("_batches", "geocode_two_pass")
     rows.write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
+    sp.geocode_coverage(out, inputs.typed()).write.mode("overwrite").parquet(st.path("_reports", "geocode_coverage"))
     st.export_csv("dengue_cluster_postal_codes_two_pass", out.select("snapshot_file", *TWO_PASS_GEOCODER_COLUMNS))
     return out
 

@@ -9,7 +9,7 @@ is read by one task, so scale comes from many files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType
 
@@ -50,12 +50,18 @@ def read_geojson_features(spark: SparkSession, path: str) -> DataFrame:
              F.col("f.properties").alias("properties"))
 
 
+def _landed_at() -> Column:
+    """When a file was written, as local wall-clock time like all times in the tables."""
+    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit("Asia/Singapore"), written)
+
+
 def read_rainfall_payloads(spark: SparkSession, path: str) -> DataFrame:
     """Rainfall poll documents as rain_polls rows; the file's modification time is the fetch time."""
     docs = spark.read.schema(RAIN_PAYLOAD).option("multiLine", True).json(path)
     return docs.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("poll_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        _landed_at().alias("fetched_at"),
         "code",
         "data",
     )
@@ -66,7 +72,7 @@ def read_forecast_payloads(spark: SparkSession, path: str) -> DataFrame:
     docs = spark.read.schema(FORECAST_PAYLOAD).option("multiLine", True).json(path)
     return docs.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("poll_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        _landed_at().alias("fetched_at"),
         "code",
         F.col("errorMsg").alias("error_msg"),
         "data",

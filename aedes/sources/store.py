@@ -223,6 +223,7 @@ class TableStore:
         return (
             self.spark.read.schema(schema)
             .option("header", True)
+            .option("multiLine", True)
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

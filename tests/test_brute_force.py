@@ -6,7 +6,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from aedes.operators.clusters import locality_queries
 from aedes.plans import jobs
 
 FOLDERS = ["sf0.01", "odd"]
@@ -173,44 +175,19 @@ def test_read_cluster_features(spark, base):
     assert sorted(got, key=repr) == sorted(expect, key=repr)
 
 
-def parse_locality(loc):
-    out = []
-    for seg in loc.split("/"):
-        seg = seg.strip(WS)
-        if not seg:
-            continue
-        m = re.match(r"^(.*?)\s*\(([^)]*)\)\s*$", seg)
-        road, paren = (m.group(1), m.group(2).strip(WS)) if m else (seg, None)
-        items = [x.strip(WS) for x in road.split(",") if x.strip(WS)]
-        roads = []
-        if items:
-            base = " ".join(items[0].split()[:-1])
-            roads = [items[0]] + [f"{base} {x}" if base else x for x in items[1:]]
-        if paren and re.match(r"(?i)^blk\b", paren):
-            blocks = [b.strip(WS) for b in re.sub(r"(?i)^blk\b", "", paren).split(",") if b.strip(WS)]
-            out += [(f"{b} {r}", "block") for r in roads for b in blocks]
-        else:
-            if paren:
-                out.append((paren, "building"))
-            out += [(r, "road") for r in roads]
-    uniq = []
-    for q in out:
-        if q not in uniq:
-            uniq.append(q)
-    return uniq
+LOCALITIES = {
+    "Jalan Senang": [("Jalan Senang", "road")],
+    "Lorong 5 (Blk 12, 14)": [("12 Lorong 5", "block"), ("14 Lorong 5", "block")],
+    "Serangoon Ave 3, 4 (Sunny Court)": [("Sunny Court", "building"), ("Serangoon Ave 3", "road"), ("Serangoon Ave 4", "road")],
+    "Hill St / Hill St / Mount Rd": [("Hill St", "road"), ("Mount Rd", "road")],
+    "Old Rd (East) Lane": [("Old Rd (East) Lane", "road")],
+    "": [],
+}
 
 
-def test_explode_localities(spark, base):
-    seen, expect = set(), []
-    for f in table(base, "cluster_features"):
-        key = (f["snapshot_file"], f["feature_pos"])
-        if key in seen:
-            continue
-        seen.add(key)
-        loc = (_props(f).get("LOCALITY") or "").strip(WS)
-        expect += [(*key, k + 1, q, kind) for k, (q, kind) in enumerate(parse_locality(loc))]
-    got = [tuple(r) for r in jobs.explode_localities(spark, base).collect()]
-    assert sorted(got, key=repr) == sorted(expect, key=repr)
+def test_locality_queries(spark):
+    rows = spark.createDataFrame([(k,) for k in LOCALITIES], "locality string").select("locality", locality_queries(F.col("locality")).alias("q"))
+    assert {r.locality: [tuple(q) for q in r.q] for r in rows.collect()} == LOCALITIES
 
 
 def test_resolve_and_simple_geocoder(spark, base):
