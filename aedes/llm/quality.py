@@ -23,11 +23,12 @@ CUTOFFS = {
 }
 
 
-def measure_quality(docs: DataFrame, text_col: str = "text", window: int = 5) -> DataFrame:
-    """Add word and repetition counts of every whole text; a null text has none.
+def measure_quality(docs: DataFrame, text_col: str = "text", window: int = 5, keep: list[str] | None = None) -> DataFrame:
+    """Add word and repetition counts of every whole text and store the result; a null text has none.
 
     ``n_repeat_words`` counts words inside any run of ``window`` words that
-    occurs at least twice in the text.  Runs are compared by 64-bit hashes less
+    occurs at least twice in the text.  ``keep`` names the columns to store beside
+    the counts (all by default).  Runs are compared by 64-bit hashes less
     the bits that number them, so texts of 20,000 words keep 49 bits.
     """
     text = F.coalesce(text_col, F.lit(""))
@@ -50,7 +51,7 @@ def measure_quality(docs: DataFrame, text_col: str = "text", window: int = 5) ->
     out = out.withColumn("_places", F.sort_array(F.transform(twice, place)))
     covered = F.transform("_places", lambda p, i: F.least(F.lit(window).cast("long"), F.coalesce(F.get("_places", i + 1) - p, F.lit(window).cast("long"))))
     zero = F.lit(0).cast("long")
-    return out.withColumns({
+    counts = {
         "word_chars": F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
         "n_marks": F.regexp_count(text, F.lit(r"[!-/:-@\[-`{-~]")).cast("long"),
@@ -58,7 +59,10 @@ def measure_quality(docs: DataFrame, text_col: str = "text", window: int = 5) ->
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.aggregate(covered, zero, lambda a, x: a + x),
-    }).drop("_hashes", "_lines", "_bits", "_runs", "_places")
+    }
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in counts and c != "n_words"]
+    # Stored, because Spark would otherwise measure again wherever a count is used.
+    return stored(out.select(*keep, "n_words", *[c.alias(k) for k, c in counts.items()]), "quality")
 
 
 def base_failed() -> Column:

@@ -44,7 +44,7 @@ def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measure every document and reject those that fail the base rules or a cutoff proved safe by the labels."""
     docs = table(spark, base_dir, "documents").select("doc_id", "lang", "text")
-    measured = stored(measure_quality(docs).drop("text"), "quality")
+    measured = measure_quality(docs, keep=["doc_id", "lang"])
     judged = judge_quality(measured, table(spark, base_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
