@@ -152,7 +152,11 @@ def test_near_duplicates_match_all_pairs(spark):
     links = [[j for j, b in enumerate(sets) if j != i and a and len(a & b) >= 0.8 * len(a | b)] for i, a in enumerate(sets)]
     assert [r.links for r in got] == [len(x) for x in links]
     assert all(got[i].group == got[j].group for i, x in enumerate(links) for j in x)
-    assert len({r.group for r in got}) == 3 + 2 + 5
+    root = list(range(len(got)))
+    for _ in root:  # pass the least place along the links until nothing changes
+        if root == (root := [min([root[i], *(root[j] for j in x)]) for i, x in enumerate(links)]):
+            break
+    assert len({r.group for r in got}) == len(set(root))
     assert near_duplicates(docs(spark, [])).count() == 0
 
 
