@@ -70,7 +70,7 @@ def extract_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def join_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-identical texts each document belongs to, and how many documents it is linked to."""
-    found = near_duplicates(table(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
+    found = stored(near_duplicates(table(spark, base_dir, "documents").select("doc_id", "text")).drop("text"), "groups")
     least = found.groupBy("group").agg(F.min("doc_id").alias("class_id"))
     return found.join(least, "group").select("doc_id", "class_id", F.col("links").alias("n_links"))
 
