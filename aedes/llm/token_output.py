@@ -22,6 +22,8 @@ are ignored.
 from __future__ import annotations
 
 import re
+import sys
+import types
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -112,6 +114,18 @@ class KnownWords(dict):
         return ids
 
 
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a tokenizer file, with the words it already knows from earlier tasks of this worker.
+
+    Code reaches workers by value and anew with every task, so encoders are kept
+    in a module of their own, which lives as long as the worker.
+    """
+    kept = sys.modules.setdefault("_text_encoders", types.ModuleType("_text_encoders"))
+    if path not in vars(kept):
+        setattr(kept, path, TextEncoder(path))
+    return getattr(kept, path)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
                       text_col: str = "text") -> None:
     """Encode every text, append ``end_id`` and write the blocks in ascending order of ``id_col`` to ``path``.
@@ -122,7 +136,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     name = tokenizer.rsplit("/", 1)[-1]
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(SparkFiles.get(name))
+        encoder = text_encoder(SparkFiles.get(name))
         vocabulary = max(encoder.vocabulary(), end_id + 1)
         end = np.array([end_id], "<u4").tobytes()
         part, seq, start = TaskContext.get().partitionId(), 0, 0
