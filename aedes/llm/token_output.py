@@ -89,6 +89,8 @@ class KnownWords(dict):
         others = (b for b in range(256) if b not in self.SAME)
         self.letters = {b: 256 + i for i, b in enumerate(others)}
         self.marks = {"": b""}
+        self.after_break: dict[str, bytes] = {}
+        self.line_break = self.encode("\n")
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
@@ -97,14 +99,32 @@ class KnownWords(dict):
         letters = part if part[1:].isascii() else part.encode().decode("latin-1").translate(self.letters)
         return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
 
+    def _across_lines(self, word: str) -> bytes | None:
+        """Ids of words joined by single line breaks, which the tokenizer always splits at; None for others."""
+        first, *others = word.split("\n")
+        ids = self[first]
+        for other in others:
+            if ids is None or not other or other[0].isspace() or other[-1].isspace():
+                return None
+            found = self.after_break.get(other)
+            if found is None:
+                found = self._ids(other) if other.isascii() and other.isalpha() else self.encode(other)
+                if len(self.after_break) < KNOWN_WORDS:
+                    self.after_break[other] = found
+            ids += self.line_break + found
+        return ids
+
     def __missing__(self, word: str) -> bytes | None:
+        if "\n" in word and "<|" not in word:
+            return self._across_lines(word)
         parts = self.PARTS.fullmatch(word)
         if parts:
             stem, marks = parts.groups()
             if marks not in self.marks:
                 self.marks[marks] = self._ids(marks)
-            ids = (self.get(stem) if marks else None) or self._ids("Ġ" + stem if stem.isascii() else " " + stem)
-            ids += self.marks[marks]
+            if marks:
+                return self[stem] + self.marks[marks]
+            ids = self._ids("Ġ" + stem if stem.isascii() else " " + stem)
         elif not word or word[0].isspace() or word[-1].isspace() or "<|" in word:
             ids = None
         else:
