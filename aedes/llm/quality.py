@@ -1,9 +1,11 @@
 """Quality rules whose thresholds limit how many good documents they reject, in Spark expressions only.
 
-Documents are measured in one pass.  A cutoff of a measure may reject documents
-only if labelled documents prove it safe: an exact binomial bound on the share
-of good documents it rejects must stay within the limit in each stratum, at a
-confidence corrected for the number of tests.
+Documents are measured in one pass.  Cutoffs may reject documents only if
+labelled documents prove them safe: in each stratum, an exact binomial bound on
+the share of good documents that the cutoffs of all measures reject together
+must stay within the limit.  They are tightened in an order that does not depend
+on good documents, up to the first that fails, so the number of cutoffs costs no
+confidence.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ CUTOFFS = {
     "repeated_words": [0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.5],
     "repeated_lines": [0.05, 0.1, 0.2, 0.3, 0.5, 0.7],
 }
+# All cutoffs from loosest to strictest, by their place among those of their measure.
+STEPS = [(m, c) for _, m, c in sorted(((len(cs) - i) / len(cs), m, c) for m, cs in CUTOFFS.items() for i, c in enumerate(cs))]
 
 
 def measure_quality(docs: DataFrame, text_col: str = "text", window: int = 5, keep: list[str] | None = None) -> DataFrame:
@@ -90,36 +94,39 @@ def chance_of_at_most(k: Column, n: Column, p: Column) -> Column:
 
 def safe_cutoffs(measured: DataFrame, labels: DataFrame, stratum_col: str = "lang", limit: float = 0.01,
                  error: float = 0.05) -> DataFrame:
-    """For each stratum and measure, the cutoff that rejects most labelled bad documents among those proved safe.
+    """The cutoffs of each stratum that together reject most labelled bad documents among those proved safe.
 
     ``limit`` bounds the share of a stratum's good documents that all measures
-    together may reject, with probability ``1 - error`` over all tests at once
-    (Bonferroni).  Too few labels prove nothing, and then no cutoff is returned.
-    A cutoff must also reject more bad than good documents; of equal ones the
-    highest wins.
+    together may reject, with probability ``1 - error`` over all strata at once
+    (Bonferroni).  Cutoffs are added in the order of ``STEPS``, without those that
+    reject no further labelled bad document.  Each step rejects at least what the
+    one before did, so those that pass the test are the ones before the first
+    failure.  Too few labels prove nothing, and then no cutoff is returned: 4
+    strata need 436 good labels each, more if a good document is rejected.  A step
+    must also reject more bad than good documents; of equal ones the loosest wins.
     """
     judged = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality is not null")
     known = measured.where(~base_failed()).select("doc_id", F.col(stratum_col).alias("stratum"), *[c.alias(m) for m, c in _measures().items()])
-    known = known.join(judged, "doc_id")
-    above = lambda m: F.size(F.filter(F.array(*map(F.lit, CUTOFFS[m])), lambda c: F.col(m) > c))
-    levels = known.select("stratum", "quality", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), above(m).alias("level")) for m in CUTOFFS])).alias("x")).select("stratum", "quality", "x.*")
+    over = F.array_compact(F.array(*[F.when(F.col(m) > c, F.lit(i)) for i, (m, c) in enumerate(STEPS)]))
+    known = known.join(judged, "doc_id").select("stratum", "quality", over.alias("over"))
     good, bad = F.count_if(F.col("quality") > 0), F.count_if(F.col("quality") <= 0)
-    # From here on there are a few rows per stratum.
-    levels = stored(levels.groupBy("stratum", "measure", "level").agg(good.alias("good"), bad.alias("bad")), "levels")
-    per = Window.partitionBy("stratum", "measure")
-    down = per.orderBy(F.desc("level"))
-    sums = levels.select("stratum", "measure", "level", F.sum("good").over(per).alias("n"),
-                         F.sum("good").over(down).alias("k"), F.sum("bad").over(down).alias("hits")).where("level > 0")
-    share = F.lit(limit / len(CUTOFFS))
-    n_tests = max(1, levels.select("stratum").distinct().count()) * sum(map(len, CUTOFFS.values()))
+    # From here on there is a row per stratum and combination of cutoffs.
+    known = stored(known.groupBy("stratum", "over").agg(good.alias("good"), bad.alias("bad")), "levels")
+    per = Window.partitionBy("stratum")
+    useful = F.collect_set(F.when(F.col("bad") > 0, F.array_min("over"))).over(per)
+    steps = known.withColumn("useful", useful).groupBy("stratum", F.array_min(F.array_intersect("over", "useful")).alias("step")).agg(
+        F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    so_far = per.orderBy(F.asc_nulls_last("step"))
+    sums = steps.select("stratum", "step", F.sum("good").over(per).alias("n"), F.sum("good").over(so_far).alias("k"),
+                        F.sum("bad").over(so_far).alias("hits")).where("step is not null")
+    n_strata = max(1, known.select("stratum").distinct().count())
     # Above the limit itself no bound can hold, so the sum below has few terms.
-    proved = sums.where(F.col("k") <= F.col("n") * share).where(
-        chance_of_at_most(F.col("k"), F.col("n"), share) <= F.lit(error) / n_tests)
-    best = proved.where("hits > k").groupBy("stratum", "measure").agg(
-        F.max_by("level", F.struct(F.col("hits") - F.col("k"), "level")).alias("level"))
-    value = F.create_map(*[x for m, c in CUTOFFS.items() for x in (F.lit(m), F.array(*map(F.lit, c)))])
-    return best.select("stratum", "measure", F.element_at(value[F.col("measure")], F.col("level")).alias("cutoff"))
+    proved = sums.where(F.col("k") <= F.col("n") * limit).where(
+        chance_of_at_most(F.col("k"), F.col("n"), F.lit(limit)) <= error / n_strata)
+    gain = F.when(F.col("hits") > F.col("k"), F.struct(F.col("hits") - F.col("k"), -F.col("step")))
+    taken = proved.withColumn("last", F.max_by("step", gain).over(per)).where("step <= last")
+    cutoff = F.get(F.array(*[F.struct(F.lit(m).alias("measure"), F.lit(c).alias("cutoff")) for m, c in STEPS]), F.col("step"))
+    return taken.select("stratum", cutoff.alias("x")).groupBy("stratum", "x.measure").agg(F.min("x.cutoff").alias("cutoff"))
 
 
 def judge_quality(measured: DataFrame, labels: DataFrame, stratum_col: str = "lang", limit: float = 0.01) -> DataFrame:

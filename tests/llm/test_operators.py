@@ -130,6 +130,21 @@ def test_quality_measures_and_safe_cutoffs(spark):
     assert all(r.kept != r.base_failed for r in quality.judge_quality(quality.measure_quality(frame), labels.limit(5)).collect())
 
 
+def test_few_labels_prove_cutoffs(spark):
+    # Made-up junk: every word is followed by marks.  One good text in "de" repeats its lines, which no bad one does.
+    rows, labels = [], []
+    for lang, n in {"en": 700, "de": 450, "fr": 450, "es": 400}.items():
+        for i in range(n + 40):
+            text = words(i, 30)
+            rows.append((len(rows), " ".join(w + "***" for w in text) if i >= n else " ".join(text), lang, "a"))
+            labels.append((len(labels), int(i < n)))
+    rows[740] = (740, "\n".join(f"line\n{w}" for w in words(0, 12)), "de", "a")
+    judged = quality.judge_quality(quality.measure_quality(docs(spark, rows)), spark.createDataFrame(labels, "doc_id long, quality int")).collect()
+    kept = Counter(r.lang for r in judged if r.kept and "*" in r.text)
+    assert kept == {"es": 40}  # 400 good texts cannot prove a limit of 1 %
+    assert all(r.kept for r in judged if "*" not in r.text)
+
+
 def test_binomial_bound(spark):
     from math import comb
 
