@@ -1,10 +1,12 @@
 """Deal documents into shards of equal row counts, keeping linked documents together.
 
 Balanced label propagation: every document starts in a shard drawn from its
-key.  In each round Spark counts, for every group of linked documents, where
-its members are, and joins the groups' favourite shards back to the documents,
-which move there as long as a shard's quota allows.  At the end shards above
-their quota hand over unlinked documents, so that counts differ by one at most.
+key, and each group of linked documents moves to the shard where most of its
+members are.  In each round, groups for which a shard has no room move on whole
+to shards that have, until all fit or no move helps.  The few large groups are
+placed first, by size, and only those that fit in no shard are cut.  At the end
+shards above their quota hand over unlinked documents, so that counts differ by
+one at most.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 
 from aedes.llm.text import stored
 
-ROUNDS = 3
 ROWS_PER_SLICE = 400
+# A group of more than this part of a shard is large; there are at most so many in each shard.
+LARGE = 50
 
 
 def _draw(*cols: Column | str) -> Column:
@@ -29,61 +32,100 @@ def _by_shard(values: list[int]) -> Column:
     return F.get(F.array(*[F.lit(int(v)).cast("long") for v in values]), F.col("shard"))
 
 
-def number_rows(df: DataFrame, order: Column, slices: int) -> DataFrame:
+def number_rows(df: DataFrame, order: Column, slices: int, size: Column | None = None) -> DataFrame:
     """Number the rows of each ``shard`` from 0 as ``rank``, along ``order`` (0 to 1), without gathering a shard in one task.
 
     ``order`` is cut into slices; only the slices' row counts are summed per shard.
+    A row takes ``size`` numbers, and its rank is the first.
     """
+    size = F.lit(1) if size is None else size
     cut = df.withColumn("_slice", F.floor(order * slices).cast("int"))
-    counts = cut.groupBy("shard", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    counts = cut.groupBy("shard", "_slice").agg(F.sum(size).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("shard").orderBy("_slice")) - F.col("_n")
     inside = Window.partitionBy("shard", "_slice").orderBy(order, *[c for c in df.columns if c != "shard"])
-    numbered = cut.withColumn("_in", F.row_number().over(inside) - 1)
+    numbered = cut.withColumn("_in", F.sum(size).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size)
     counts = counts.select("shard", "_slice", before.alias("_before"))
     return numbered.join(counts, ["shard", "_slice"]).withColumn("rank", F.col("_before") + F.col("_in")).drop("_slice", "_in", "_before")
 
 
-def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = ROUNDS) -> DataFrame:
+def place_large(sizes: list[int], quota: list[int]) -> list[list[tuple[int, int]]]:
+    """The shards of each group and its rows there: one shard if any has room for it, else as few as possible."""
+    free, places = list(quota), [[] for _ in sizes]
+    for g in sorted(range(len(sizes)), key=lambda g: -sizes[g]):
+        left = sizes[g]
+        while left:
+            fits = [s for s, f in enumerate(free) if f >= left]
+            s = min(fits, key=free.__getitem__) if fits else free.index(max(free))
+            n = min(left, free[s])
+            places[g].append((s, n))
+            free[s] -= n
+            left -= n
+    return places
+
+
+def settle(groups: DataFrame, room: list[int], slices: int) -> DataFrame:
+    """Move whole groups (``link``, ``n`` rows, ``shard``) out of shards without room, until all fit or no move helps."""
+    moved, least, turn = groups, None, 0
+    while True:
+        rows = {r.shard: r.n for r in moved.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+        over = [max(0, rows.get(s, 0) - r) for s, r in enumerate(room)]
+        free = [max(0, r - rows.get(s, 0)) for s, r in enumerate(room)]
+        if least is not None and sum(over) >= least:
+            return groups
+        groups, least, turn = moved, sum(over), turn + 1
+        if not least:
+            return groups
+        # Those that leave are spread over the free room in proportion.
+        ranked = number_rows(groups, _draw(F.lit(turn), "link"), slices, F.col("n"))
+        past = F.col("rank") - _by_shard(room)
+        aim = (F.greatest(past, F.lit(0)) + _by_shard([sum(over[:s]) for s in range(len(room))])) * (sum(free) / least)
+        to = F.size(F.filter(F.array(*[F.lit(float(e)) for e in accumulate(free)]), lambda e: e <= aim))
+        shard = F.when(past + F.col("n") > 0, F.least(to, F.lit(len(room) - 1))).otherwise(F.col("shard"))
+        moved = stored(ranked.select("link", "n", shard.alias("shard")), "shards")
+
+
+def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Add ``shard`` and ``slot`` (from 0, without gaps) to documents with a ``link`` column.
 
     Rows of equal ``link`` are linked; a null link, or one of a single row, links
-    nothing.  A group of more than a quarter of a shard is cut into pieces of
-    that size, so that one group can fill several shards.  Repeated rows and
-    null ids get slots of their own; which of two equal rows gets which is
-    open.  An empty table stays empty.
+    nothing.  A group is cut only if no shard has room for it, and then fills
+    whole shards; without enough unlinked rows to even out the shards, a few
+    small groups are cut too.  Repeated rows and null ids get slots of their own;
+    which of two equal rows gets which is open.  An empty table stays empty.
     """
     columns = docs.columns
     docs = stored(docs.withColumn("shard", F.floor(_draw(*columns) * shards).cast("int")), "shards")
     total = docs.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
-    piece = max(2, total // shards // 4)
-    groups = docs.where("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
-    pieces = F.ceil(F.col("_rows") / piece)
-    unit = F.when(F.col("_rows").isNotNull(), F.xxhash64("link", F.floor(_draw(F.lit(5), *columns) * pieces)))
-    state = stored(docs.join(groups, "link", "left").withColumn("unit", unit).drop("_rows"), "shards")
-
-    for turn in range(rounds):
-        votes = state.where("unit is not null").groupBy("unit", "shard").agg(F.count(F.lit(1)).alias("n"))
-        wants = votes.groupBy("unit").agg(F.sum("n").alias("n"), F.max_by("shard", F.struct("n", F.xxhash64("unit", "shard"))).alias("shard"),
-                                          F.count(F.lit(1)).alias("spread"))
-        wants = stored(wants, "shards")
-        demand = {r.shard: r.n for r in wants.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        if not demand or wants.where("spread > 1").isEmpty():
-            break
-        # A shard that too many want takes a share of the groups; the others move to where there is room.
-        part = F.get(F.array(*[F.lit(min(1.0, 0.98 * quota[s] / max(1, demand.get(s, 0)))) for s in range(shards)]), F.col("shard"))
-        room = [max(0.0, 0.98 * quota[s] - demand.get(s, 0)) for s in range(shards)]
-        ends = list(accumulate(room))
-        aim = _draw(F.lit(turn), "unit") * F.lit(ends[-1])
-        other = F.size(F.filter(F.array(*[F.lit(float(e)) for e in ends]), lambda e: e <= aim))
-        stays = (_draw(F.lit(-turn - 1), "unit") < part) | F.lit(ends[-1] <= 0)
-        moved = wants.select("unit", F.when(stays, F.col("shard")).otherwise(F.least(other, F.lit(shards - 1))).alias("_to"))
-        state = state.join(moved, "unit", "left").withColumn("shard", F.coalesce("_to", "shard")).drop("_to")
-        state = stored(state.select(*columns, "shard", "unit"), "shards")
-
-    # Linked rows come first in a shard, so those beyond the quota are unlinked while there are any.
-    order = F.when(F.col("unit").isNotNull(), _draw("unit") / 2).otherwise(0.5 + _draw(*columns) / 2)
-    ranked = stored(number_rows(state, order, max(1, total // shards // ROWS_PER_SLICE)).drop("unit"), "shards")
+    slices = max(1, total // shards // ROWS_PER_SLICE)
+    votes = docs.where("link is not null").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
+    groups = stored(votes.groupBy("link").agg(
+        F.sum("n").alias("n"), F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("shard")).where("n > 1"), "shards")
+
+    is_large = F.col("n") > total // shards // LARGE
+    large = groups.where(is_large).select("link", "n").collect()
+    places = place_large([r.n for r in large], quota)
+    room = [q - sum(n for p in places for at, n in p if at == s) for s, q in enumerate(quota)]
+    cut = [g for g, p in enumerate(places) if len(p) > 1]
+    homes = settle(groups.where(~is_large), room, slices).select("link", F.col("shard").alias("_home"), F.lit(None).cast("int").alias("_cut"), F.lit(False).alias("_large"))
+    if large:
+        placed = [(r.link, p[0][0], cut.index(g) if g in cut else None, True) for g, (r, p) in enumerate(zip(large, places))]
+        homes = homes.union(docs.sparkSession.createDataFrame(placed, homes.schema))
+    state = docs.join(stored(homes, "shards"), "link", "left").withColumn("shard", F.coalesce("_home", "shard"))
+    # Linked rows come first in a shard, so those beyond the quota are unlinked while there are any, and never of large groups.
+    order = F.when(F.col("_large"), _draw(F.lit(1), *columns) / 4).when(F.col("_home").isNotNull(), 0.25 + _draw("link") / 4).otherwise(
+        0.5 + _draw(F.lit(1), *columns) / 2)
+    state = stored(state.select(*columns, "shard", "_cut", order.alias("_order")), "shards")
+    if cut:
+        pieces = [piece for g in cut for piece in places[g]]
+        starts = [sum(large[g].n for g in cut[:k]) for k in range(len(cut))]
+        rows = number_rows(state.where("_cut is not null").withColumn("shard", F.col("_cut")), _draw(F.lit(2), *columns), max(1, total // ROWS_PER_SLICE))
+        at = F.col("rank") + _by_shard(starts)
+        piece = F.size(F.filter(F.array(*[F.lit(e).cast("long") for e in accumulate(n for _, n in pieces)]), lambda e: e <= at))
+        rows = rows.withColumn("shard", F.get(F.array(*[F.lit(s) for s, _ in pieces]), piece))
+        state = stored(state.where("_cut is null").unionByName(rows.select(*state.columns)), "shards")
+
+    ranked = stored(number_rows(state.drop("_cut"), F.col("_order"), slices).drop("_order"), "shards")
     rows = {r.shard: r["count"] for r in ranked.groupBy("shard").count().collect()}
     have = [rows.get(s, 0) for s in range(shards)]
     over = [max(0, h - q) for h, q in zip(have, quota)]

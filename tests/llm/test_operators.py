@@ -184,10 +184,23 @@ def test_shards_are_even_and_keep_groups(spark):
         homes[r.link].add(r.shard)
     assert len(slots) == 16 and {len(x) for x in slots.values()} == {250, 251}
     assert all(sorted(x) == list(range(len(x))) for x in slots.values())
-    assert sum(len(homes[f"t{i}"]) == 1 for i in range(500)) >= 490 and len(homes["hot"]) <= 8
+    assert sum(len(homes[f"t{i}"]) == 1 for i in range(500)) == 500 and len(homes["hot"]) == 2
     assert balanced_shards(spark.createDataFrame([], "doc_id long, link string"), 16).count() == 0
 
 
+def test_shards_cut_only_groups_without_room(spark):
+    # A third of the rows, several groups of half a shard and more, and few unlinked rows.
+    sizes = {"third": 1600, **{f"half{i}": 150 + i for i in range(8)}, **{f"s{i}": 2 + i % 3 for i in range(500)}}
+    rows = [link for link, n in sizes.items() for _ in range(n)]
+    rows += [None] * (4800 - len(rows))
+    homes, counts = defaultdict(set), Counter()
+    for r in balanced_shards(spark.createDataFrame(list(enumerate(rows)), "doc_id long, link string"), 16).collect():
+        homes[r.link].add(r.shard)
+        counts[r.shard] += 1
+    assert set(counts.values()) == {300} and len(homes["third"]) == 6
+    assert all(len(homes[k]) == 1 for k in sizes if k != "third")
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("net", "/", "block"), ("a.net", "/en/", "allow"), ("a.net", "/en/x", "block"), ("", "/ads/", "block")]
     urls = {"http://A.net/en/1": "allow", "https://w.a.net/en/xy?q": "block", "http://a.net/de": "block", "http://a.net": "allow",
