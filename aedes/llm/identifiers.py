@@ -35,6 +35,11 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # What may be an identifier in another notation, where a trusted word announces it.
 LOOSE = {
     "email": re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}(?: ?[\[(](?:at|AT)[\])] ?|@)[A-Za-z0-9-]{1,63}(?:(?:\.| ?[\[(](?:dot|DOT)[\])] ?)[A-Za-z0-9-]{1,63}){0,8}"),
+    # Dots in brackets, or an IPv6 address.
+    "ip": re.compile(r"(?<![0-9A-Za-z:.])(?:[0-9]{1,3}(?: ?[\[(](?:\.|dot|DOT)[\])] ?[0-9]{1,3}){3}|(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+                     r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![0-9A-Za-z:])"),
+    # More digits than a phone number has, some perhaps masked; 14 or 15 count as a phone number.
+    "card": re.compile(r"(?<![0-9A-Za-z])[0-9](?:[ ./_-]{0,3}[0-9*xX]){15,18}(?![0-9A-Za-z*])"),
     "phone": re.compile(r"(?<![0-9A-Za-z])\(?[0-9][0-9() .-]{5,22}[0-9](?![0-9A-Za-z])"),
 }
 
@@ -177,8 +182,9 @@ def find_identifiers(docs: DataFrame, text_col: str = "text", trust: float = 0.5
     scanned = stored(rows.mapInArrow(lambda batches: _scan(batches, arrow), schema), "identifiers")
     mentions = scanned.select("_row", F.explode("mentions").alias("m")).select("_row", "m.*")
 
-    seeds = mentions.where("fixed and word is not null").groupBy("word").agg(F.approx_count_distinct("value").alias("n")).where(F.col("n") > support // 2)
-    totals = stored(count_words(rows.select("text"), stored(seeds.select("word"), "identifiers")), "identifiers")
+    # Words before few different mentions, fixed or loose, lack the support to be trusted in any round.
+    asked = mentions.where("word is not null").groupBy("word").agg(F.approx_count_distinct("value").alias("n")).where(F.col("n") > support // 2)
+    totals = stored(count_words(rows.select("text"), stored(asked.select("word"), "identifiers")), "identifiers")
     words = trusted_words(mentions, totals, trust, support, rounds)
     learned = mentions.where("not fixed").join(words, ["word", "kind"]).groupBy("_row").agg(
         F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("learned_spans"))
