@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aedes.llm.centroids import centroid_clusters
 from aedes.llm.decontamination import mark_benchmark_passages
 from aedes.llm.identifiers import KINDS, find_identifiers, write_spans
 from aedes.llm.language import identify_languages
+from aedes.llm.lines import drop_repeated_lines
 from aedes.llm.mixing import mix_sources, repeating_weights
 from aedes.llm.near_duplicates import near_duplicates
 from aedes.llm.quality import judge_quality, measure_quality
@@ -91,3 +93,16 @@ def find_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     items = F.sort_array(F.transform("hit_items", lambda i: i.cast("string")))
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("hit_items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def dedupe_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drop lines that several documents share, and digest what each document keeps."""
+    kept = drop_repeated_lines(table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster all embeddings around 40 centroids, and digest each vector's centroid."""
+    found = centroid_clusters(table(spark, base_dir, "embeddings"))
+    digits = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return found.withColumn("centroid_sha256", F.sha2(digits.cast("binary"), 256)).drop("centroid")
