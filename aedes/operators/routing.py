@@ -84,7 +84,7 @@ def tag_peak_band(requests: DataFrame) -> DataFrame:
     )
 
 
-def _scenarios() -> Column:
+def scenarios() -> Column:
     return F.array(
         *[
             F.struct(F.lit(rain).alias("will_rain"), F.lit(p).alias("peak_factor"))
@@ -117,7 +117,7 @@ def travel_time_scenarios(hospital_names: DataFrame, hospitals: DataFrame) -> Da
         .distinct()
         .join(base, "hospital_name", "left")
         .select("hospital_name", F.coalesce("_base", F.lit(DEFAULT_BASE_MINUTES)).alias("base_minutes"),
-                F.explode(_scenarios()).alias("s"))
+                F.explode(scenarios()).alias("s"))
         .select("hospital_name", "s.will_rain", "s.peak_factor", "base_minutes")
     )
     travel, within = adjusted_travel(F.col("base_minutes"), F.col("will_rain"), F.col("peak_factor"))
@@ -169,7 +169,7 @@ def rank_hospitals_by_scenario(latest: DataFrame, hospitals: DataFrame, top_k: i
             "hospital_name",
             wait_minutes(F.col("wait_time_hrs")).alias("wait_minutes"),
             F.coalesce("_base", F.lit(DEFAULT_BASE_MINUTES)).alias("base_minutes"),
-            F.explode(_scenarios()).alias("s"),
+            F.explode(scenarios()).alias("s"),
         )
         .select("hospital_name", "wait_minutes", "base_minutes", "s.will_rain", "s.peak_factor")
     )

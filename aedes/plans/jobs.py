@@ -336,6 +336,12 @@ def recommend_hospitals_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     return asof.recommend_hospitals_asof(i.t.requests, clean, i.forecast_rows(), i.t.hospitals, i.rules)
 
 
+def routing_time_saved(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    clean = materialize(i.clean_waits())
+    return asof.routing_time_saved(i.t.requests, clean, i.forecast_rows(), i.t.hospitals, i.rules)
+
+
 # ---------------------------------------------------------------- outbreak
 def rainfall_dengue_lag(spark: SparkSession, base_dir: str, max_lag_weeks: int = 6) -> DataFrame:
     ci = ClusterInputs(spark, base_dir)

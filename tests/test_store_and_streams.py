@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aedes.operators import asof
 from aedes.plans import jobs, refresh
 from aedes.sources.store import TableStore
-from aedes.streaming import streams
+from aedes.streaming import answers, streams
 from tests.conftest import rows
 
 
@@ -101,7 +101,7 @@ def test_stream_recommendations_equal_point_in_time_job(spark, split_tables, sto
     d = split_tables
     i = jobs.Inputs(spark, d)
     batch = asof.recommend_hospitals_asof(i.t.requests, i.clean_waits(), i.forecast_rows(), i.t.hospitals, i.rules)
-    assert rows(streams.stream_recommendations(spark, d, store)) == rows(batch)
+    assert rows(answers.stream_recommendations(spark, d, store)) == rows(batch)
 
 
 def test_incremental_history_equals_sequential_refreshes(spark, sf001, store):
