@@ -1,11 +1,9 @@
-"""Rainfall and dengue: how past weeks of rain relate to later growth in cluster cases.
-
-Rainfall areas carry postal districts from the area keyword rules (``D20``
-style).  Cluster postal codes reach the same districts through their sector:
-sector → region (postal-sector rules) → district (the area keyword found in
-the region's name).  Both sides are reduced to one row per (district, week)
-before they meet, the rainfall side is copied once per lag, and the
-correlation per (district, lag) is a single aggregation.
+"""Rainfall and dengue: how past weeks of rain relate to later surges in cluster cases.
+
+Rainfall areas carry postal districts from the area keyword rules.  A cluster's
+postal sector names a region, and the same keyword rules give that region its
+district.  Both sides are reduced to a row for each district and day before
+they meet.
 """
 
 from __future__ import annotations
@@ -15,33 +13,28 @@ from pyspark.sql import functions as F
 
 from aedes.functions.rules import RuleBook
 
+LAG_WEEKS = range(4, 9)
+MIN_PAIRS = 3
+
 
 def _week(col):
     return F.date_trunc("week", col).cast("date")
 
 
-def weekly_rainfall(history: DataFrame) -> DataFrame:
-    """Mean over a district's areas of each area's weekly rainfall total."""
-    per_area = history.groupBy("postal_prefix", "area_name", _week(F.col("record_date")).alias("week")).agg(
-        F.sum("total_rainfall_mm").cast("double").alias("area_mm")
+def case_surges(simple: DataFrame, typed: DataFrame, rules: RuleBook) -> DataFrame:
+    """Per district that ever has clusters and snapshot date but the first: cases minus those of the snapshot before."""
+    dates = typed.where(F.col("snapshot_date").isNotNull()).select("snapshot_file", "snapshot_date").distinct()
+    district = rules.area_district(rules.sector_region(F.col("POSTAL_PREFIX"))).alias("postal_district")
+    cases = (
+        simple.where(F.col("POSTAL_PREFIX") != "").join(dates, "snapshot_file")
+        .groupBy(district, "snapshot_date").agg(F.sum("CASE_SIZE").alias("cases"))
     )
-    return per_area.groupBy(F.col("postal_prefix").alias("postal_district"), "week").agg(F.avg("area_mm").alias("rain_mm"))
-
-
-def weekly_cases(simple: DataFrame, typed: DataFrame, rules: RuleBook) -> DataFrame:
-    """Cases per district and snapshot week, with the change from the district's previous snapshot."""
-    region = rules.sector_region(F.substring(F.col("POSTAL"), 1, 2))
-    district = rules.first_contained("area_district", region)["value"]
-    dated = simple.join(typed.select("snapshot_file", "feature_pos", "snapshot_date"), ["snapshot_file", "feature_pos"])
-    per_week = (
-        dated.where(F.col("POSTAL") != F.lit(""))
-        .select(district.alias("postal_district"), _week(F.col("snapshot_date")).alias("week"), "CASE_SIZE")
-        .where(F.col("postal_district").isNotNull())
-        .groupBy("postal_district", "week")
-        .agg(F.sum("CASE_SIZE").cast("bigint").alias("cases"))
-    )
-    prev = F.lag("cases").over(Window.partitionBy("postal_district").orderBy("week"))
-    return per_week.withColumn("case_growth", F.col("cases") - prev)
+    # One date a week: small enough to be a value.
+    every_date = dates.select(F.collect_set("snapshot_date")).scalar()
+    grid = cases.select("postal_district").distinct().select("postal_district", F.explode(every_date).alias("snapshot_date"))
+    series = grid.join(cases, ["postal_district", "snapshot_date"], "left").withColumn("cases", F.coalesce("cases", F.lit(0)))
+    before = F.lag("cases").over(Window.partitionBy("postal_district").orderBy("snapshot_date"))
+    return series.select("postal_district", "snapshot_date", (F.col("cases") - before).alias("surge"))
 
 
 def catalyst_days_by_district(history: DataFrame) -> DataFrame:
@@ -75,21 +68,22 @@ def cluster_case_growth(typed: DataFrame) -> DataFrame:
     )
 
 
-def rainfall_dengue_lag(history: DataFrame, simple: DataFrame, typed: DataFrame, rules: RuleBook,
-                        max_lag_weeks: int = 6) -> DataFrame:
-    """Per district and lag (weeks): paired weeks and the correlation of rain with later case growth."""
-    rain = weekly_rainfall(history).select(
-        "postal_district", "week", "rain_mm", F.explode(F.sequence(F.lit(0), F.lit(max_lag_weeks))).alias("lag_weeks")
-    ).withColumn("case_week", F.date_add("week", F.col("lag_weeks") * 7))
-    cases = weekly_cases(simple, typed, rules).where(F.col("case_growth").isNotNull())
-    paired = rain.join(
-        cases.withColumnRenamed("week", "case_week"), ["postal_district", "case_week"]
-    )
-    stats = paired.groupBy("postal_district", "lag_weeks").agg(
-        F.count(F.lit(1)).alias("weeks"),
-        F.avg("rain_mm").alias("avg_rain_mm"),
-        F.avg("case_growth").alias("avg_case_growth"),
-        F.corr("rain_mm", "case_growth").alias("correlation"),
-    )
-    best = Window.partitionBy("postal_district").orderBy(F.col("correlation").desc_nulls_last(), "lag_weeks")
-    return stats.withColumn("is_best_lag", (F.row_number().over(best) == 1) & F.col("correlation").isNotNull())
+def rainfall_dengue_lag(history: DataFrame, simple: DataFrame, typed: DataFrame, rules: RuleBook) -> DataFrame:
+    """Per district and lag in weeks: how a week's mean rain relates to the surge in cases that many weeks later.
+
+    Snapshot dates whose week of rain has no record are no pairs.  The
+    correlation is null below three pairs or where either side never varies.
+    """
+    surges = case_surges(simple, typed, rules).select("*", F.explode(F.array(*[F.lit(n) for n in LAG_WEEKS])).alias("lag_weeks"))
+    end = F.date_sub("snapshot_date", F.col("lag_weeks") * 7)
+    days = surges.select("*", F.explode(F.sequence(F.date_sub(end, 6), end)).alias("record_date"))
+    rain = history.where(F.col("total_rainfall_mm").isNotNull()).groupBy(F.col("postal_prefix").alias("postal_district"), "record_date").agg(
+        F.sum("total_rainfall_mm").alias("mm"), F.count(F.lit(1)).alias("n"))
+    weeks = days.join(rain, ["postal_district", "record_date"], "left").groupBy("postal_district", "lag_weeks", "snapshot_date").agg(
+        F.first("surge").alias("surge"), (F.sum("mm").cast("double") / F.sum("n")).alias("rain"))
+    pair = F.col("surge").isNotNull() & F.col("rain").isNotNull()
+    rain, surge = F.when(pair, F.col("rain")), F.when(pair, F.col("surge").cast("double"))
+    varies = (F.min(rain) < F.max(rain)) & (F.min(surge) < F.max(surge))
+    return weeks.groupBy("postal_district", "lag_weeks").agg(
+        F.count_if(pair).alias("pairs"), F.avg(rain).alias("avg_rain_mm"), F.avg(surge).alias("avg_surge"),
+        F.when((F.count_if(pair) >= MIN_PAIRS) & varies, F.corr(rain, surge)).alias("correlation"))

@@ -20,16 +20,14 @@ RAW_WAIT_COLUMNS = ["source_kind", "source_id", "hospital_name", "patients_waiti
 MAX_NAME_LENGTH = 100
 MAX_WAIT_HOURS = 99.99
 
-_TABLE_RE = (
-    r"(?is)<table\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?(?-i:dataTable)(?:\s[^\"']*)?[\"'][^>]*>(.*?)(?:</table\s*>|$)"
-)
-_TABLE_OPEN_RE = r"(?is)<table\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?(?-i:dataTable)(?:\s[^\"']*)?[\"'][^>]*>"
+# An opening tag's class attribute that lists a class, quoted or not.
+_HAS_CLASS = r"\b[^>]*\bclass\s*=\s*(?:[\"'](?:[^\"']*\s)?(?-i:{0})(?:\s[^\"']*)?[\"']|(?-i:{0})(?=[\s>]))"
+_TABLE_OPEN_RE = r"(?is)<table" + _HAS_CLASS.format("dataTable") + "[^>]*>"
+_TABLE_RE = _TABLE_OPEN_RE + r"(.*?)(?:</table\s*>|$)"
 _ROW_RE = r"(?is)<tr\b[^>]*>(.*?)(?=</tr\s*>|<tr\b|</table|$)"
 _CELL_TAG_RE = r"(?is)<(t[dh])\b[^>]*>"
 _CELL_RE = r"(?is)<t[dh]\b[^>]*>(.*?)(?=</t[dh]\s*>|<t[dh]\b|$)"
-_CARD_START_RE = (
-    r"(?is)(?=<div\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?(?-i:s-edq-primary-card)(?:\s[^\"']*)?[\"'])"
-)
+_CARD_START_RE = r"(?is)(?=<div" + _HAS_CLASS.format("s-edq-primary-card") + ")"
 _DIV_TAG_RE = r"(?is)(?=</?div\b)"
 
 

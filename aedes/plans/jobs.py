@@ -343,9 +343,9 @@ def routing_time_saved(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- outbreak
-def rainfall_dengue_lag(spark: SparkSession, base_dir: str, max_lag_weeks: int = 6) -> DataFrame:
+def rainfall_dengue_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     ci = ClusterInputs(spark, base_dir)
-    return ob.rainfall_dengue_lag(ci.history(), ci.simple(), ci.typed(), ci.rules, max_lag_weeks)
+    return ob.rainfall_dengue_lag(ci.history(), materialize(ci.simple()), ci.typed(), ci.rules)
 
 
 def catalyst_days_by_district(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -98,11 +98,23 @@ def _history_violations(df: DataFrame) -> DataFrame:
 
 
 def refresh_rain_history(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Area-day totals with catalyst flags, validated and upserted into weather_history."""
+    """Area-day totals with catalyst flags, upserted into weather_history as one batch.
+
+    If any row breaks a constraint of the table, the rows at fault go to the
+    quarantine and the table stays as it is.
+    """
     st = _store(spark, store)
-    checked = _history_violations(Inputs(spark, base_dir).history())
-    st.quarantine("weather_history", checked.where(F.size("violations") > 0))
-    batch = checked.where(F.size("violations") == 0).drop("violations")
+    return _upsert_history(st, Inputs(spark, base_dir).history())
+
+
+def _upsert_history(st: TableStore, batch: DataFrame) -> DataFrame:
+    # The check, the export and the upsert read the batch; compute it once.
+    checked = materialize(_history_violations(batch))
+    bad = checked.where(F.size("violations") > 0)
+    if not bad.isEmpty():
+        st.quarantine("weather_history", bad)
+        return st.read("weather_history")
+    batch = checked.drop("violations")
     st.export_csv("weather_history", batch)
     return st.upsert("weather_history", batch, STORED_KEYS["weather_history"])
 
@@ -154,7 +166,7 @@ def incremental_history_refresh(spark: SparkSession, base_dir: str, store: Table
         "total_rainfall_mm", "is_catalyst_day",
     )
     last = flagged.groupBy("area_name", "record_date").agg(F.max_by(payload, "as_of").alias("p")).select("p.*")
-    checked = _history_violations(last)
+    checked = materialize(_history_violations(last))
     st.quarantine("weather_history_replay", checked.where(F.size("violations") > 0))
     return st.upsert("weather_history", checked.where(F.size("violations") == 0).drop("violations"), STORED_KEYS["weather_history"])
 

@@ -1,47 +1,38 @@
-"""Rainfall to dengue lag correlation against a direct computation."""
+"""Rain and later dengue surges: hand-computed lags, and counts against direct ones."""
 
 import datetime as dt
 
-import numpy as np
-from pyspark.sql import functions as F
+import pytest
 
 from aedes.functions.rules import RuleBook
 from aedes.operators import outbreak as ob
+from aedes.plans import jobs
 
-RULES = [("postal_sector", 1, "56", "Ang Mo Kio"), ("area_district", 1, "Ang Mo Kio", "D20")]
+RULES = [("postal_sector", 1, "56", "Ang Mo Kio"), ("postal_sector", 2, "46", "Bedok"), ("area_district", 1, "ang mo", "D20"), ("area_district", 2, "bedok", "D16")]
 
 
-def test_lag_correlation_matches_numpy(spark):
+def test_lags_by_hand(spark):
     rules = RuleBook.from_table(spark.createDataFrame(RULES, "rule_set string, priority int, pattern string, value string"))
-    monday = dt.date(2026, 5, 4)
-    rain = [3.0, 9.0, 1.0, 7.0, 2.0, 8.0, 4.0, 6.0]
-    cases = [10, 12, 30, 14, 40, 15, 45, 20]
-    hist = spark.createDataFrame(
-        [("Ang Mo Kio 1", "D20", monday + dt.timedelta(weeks=k, days=d), rain[k] / 2) for k in range(8) for d in (0, 3)],
-        "area_name string, postal_prefix string, record_date date, total double",
-    ).withColumn("total_rainfall_mm", F.col("total").cast("decimal(5,2)"))
-    typed = spark.createDataFrame(
-        [(f"c_{monday + dt.timedelta(weeks=k)}.geojson", 0, monday + dt.timedelta(weeks=k)) for k in range(8)],
-        "snapshot_file string, feature_pos int, snapshot_date date",
-    )
+    first = dt.date(2026, 7, 5)
+    day = lambda weeks, days=0: first + dt.timedelta(weeks=weeks, days=days)
+    typed = spark.createDataFrame([(f"s{k}", day(k)) for k in range(4)], "snapshot_file string, snapshot_date date")
+    # D20 has 10, 30, 0 (no cluster) and 5 cases; D16 appears once; a cluster without a postal code counts nowhere.
     simple = spark.createDataFrame(
-        [(f"c_{monday + dt.timedelta(weeks=k)}.geojson", 0, "560123", cases[k]) for k in range(8)],
-        "snapshot_file string, feature_pos int, POSTAL string, CASE_SIZE int",
-    )
-    got = {r.lag_weeks: r for r in ob.rainfall_dengue_lag(hist, simple, typed, rules, max_lag_weeks=2).collect()}
-    growth = np.diff(cases).astype(float)
-    for lag in (0, 1, 2):
-        r = np.array([rain[w - lag] for w in range(1, 8) if w - lag >= 0])
-        g = np.array([growth[w - 1] for w in range(1, 8) if w - lag >= 0])
-        assert got[lag].weeks == len(g)
-        assert abs(got[lag].correlation - np.corrcoef(r, g)[0, 1]) < 1e-9
-    best = max((0, 1, 2), key=lambda lag: got[lag].correlation)
-    assert [lag for lag in got if got[lag].is_best_lag] == [best]
+        [("s0", "56", 4), ("s0", "56", 6), ("s1", "56", 30), ("s3", "56", 5), ("s2", "46", 7), ("s1", "", 99)],
+        "snapshot_file string, POSTAL_PREFIX string, CASE_SIZE int")
+    # The week that counts for snapshot k at lag 4 ends on day(k - 4): its last and first days count, the day before does not.
+    rain = [("D20", day(-3), "8.00"), ("D20", day(-3, -6), "2.00"), ("D20", day(-3, -7), "50.00"), ("D20", day(-2), "1.00"), ("D20", day(-1), "3.00"), ("D20", day(-1), None)]
+    history = spark.createDataFrame(rain, "postal_prefix string, record_date date, mm string").selectExpr(
+        "postal_prefix", "record_date", "cast(mm as decimal(5,2)) total_rainfall_mm")
+    got = {(r[0], r[1]): tuple(r)[2:] for r in ob.rainfall_dengue_lag(history, simple, typed, rules).collect()}
+    assert set(got) == {(d, lag) for d in ("D20", "D16") for lag in range(4, 9)}
+    # Pairs of rain and surge: (5, 20), (1, -30), (3, 5).
+    assert got["D20", 4] == pytest.approx((3, 3.0, -5 / 3, 50 * 2 / (8 * (20**2 + 30**2 + 5**2 - 3 * (5 / 3) ** 2)) ** 0.5))
+    assert got["D20", 6] == (2, 27.5, -12.5, None)
+    assert got["D20", 8] == got["D16", 4] == (0, None, None, None)
 
 
 def test_catalyst_days_and_cluster_growth_match_direct_counts(spark, sf001):
-    from aedes.plans import jobs
-
     hist = jobs.Inputs(spark, sf001).history().collect()
     expect = {}
     for r in hist:

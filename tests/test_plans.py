@@ -6,8 +6,7 @@ import pytest
 
 from aedes.plans import jobs
 
-# Every pure job except the point-in-time ranking, whose per-day sweep is a
-# grouped pandas step by design.
+# The jobs that write nothing on their way.
 PURE_JOBS = [
     "extract_wait_matrix", "extract_wait_cards", "union_wait_feeds", "clean_wait_records", "quarantine_wait_records",
     "latest_waits", "wait_leaderboard", "hourly_wait_trend", "approx_wait_quantiles", "flatten_forecast",

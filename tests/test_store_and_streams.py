@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -156,3 +157,13 @@ def test_realtime_refresh_touches_only_its_days_and_is_idempotent(spark, sf001,
     assert history == rows(refresh.refresh_rain_history(spark, sf001, store))
     store.reset(["weather_realtime"])
     assert store.read("weather_realtime").count() == 0
+
+
+def test_one_bad_row_rejects_the_whole_history_batch(spark, store):
+    schema = "area_name string, postal_prefix string, record_date date, total_rainfall_mm decimal(5,2), is_catalyst_day boolean"
+    day = dt.date(2026, 5, 1)
+    good = [("Bedok", "D16", day, Decimal("1.50"), False), ("Yishun", None, day, Decimal("0.00"), True)]
+    bad = [("Bedok", "D16", day, Decimal("9.00"), False), ("x" * 101, "D01", day, Decimal("1.00"), False)]
+    assert rows(refresh._upsert_history(store, spark.createDataFrame(bad, schema))) == []
+    assert rows(refresh._upsert_history(store, spark.createDataFrame(good, schema))) == sorted(good, key=repr)
+    assert rows(refresh._upsert_history(store, spark.createDataFrame(bad, schema))) == sorted(good, key=repr)
