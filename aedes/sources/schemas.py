@@ -59,6 +59,10 @@ INPUT_SCHEMAS: dict[str, StructType] = {
         ("received_at", TimestampNTZType()),
         ("channel", StringType()),
     ),
+    "wait_arrivals": _s(
+        ("ingest_seq", LongType()),
+        ("arrived_at", TimestampNTZType()),
+    ),
     "wait_feed": _s(
         ("ingest_seq", LongType()),
         ("source", StringType()),
