@@ -18,6 +18,7 @@ from aedes.operators import forecast as fc
 from aedes.operators import geocode as gc
 from aedes.operators import history as hs
 from aedes.operators import outbreak as ob
+from aedes.operators import proximity as px
 from aedes.operators import rainfall as rf
 from aedes.operators import routing as rt
 from aedes.operators import spatial as sp
@@ -354,3 +355,12 @@ def catalyst_days_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_case_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     return ob.cluster_case_growth(ClusterInputs(spark, base_dir).typed())
+
+
+def outbreak_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    return px.outbreak_zones(ClusterInputs(spark, base_dir).typed())
+
+
+def request_cluster_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    ci = ClusterInputs(spark, base_dir)
+    return px.request_cluster_exposure(ci.t.requests, ci.t.gazetteer, ci.typed())
