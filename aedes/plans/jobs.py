@@ -30,10 +30,9 @@ from aedes.sources.tables import Tables
 class Inputs:
     """Raw tables of one base directory plus the compiled rule book."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str | Tables):
         self.spark = spark
-        self.base_dir = base_dir
-        self.t = Tables(spark, base_dir)
+        self.t = base_dir if isinstance(base_dir, Tables) else Tables(spark, base_dir)
         self._rules: RuleBook | None = None
 
     @property

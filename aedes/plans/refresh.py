@@ -11,16 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aedes.operators import clusters as cl
 from aedes.operators import forecast as fc
 from aedes.operators import geocode as gc
 from aedes.operators import history as hs
 from aedes.operators import rainfall as rf
 from aedes.operators import spatial as sp
+from aedes.operators import wait_forecast as wf
 from aedes.operators import waits as wt
 from aedes.plans.jobs import ClusterInputs, Inputs
 from aedes.session import materialize
-from aedes.sources.schemas import INPUT_SCHEMAS, SIMPLE_GEOCODER_COLUMNS, STORED_KEYS, STORED_TABLES, TWO_PASS_GEOCODER_COLUMNS
+from aedes.sources.schemas import SIMPLE_GEOCODER_COLUMNS, STORED_KEYS, STORED_TABLES, TWO_PASS_GEOCODER_COLUMNS, stored_defaults
 from aedes.sources.store import TableStore, constraint_violations
+from aedes.sources.tables import ARCHIVE_TIME_FORMAT, ARCHIVED_SOURCES, ArchivedTables, read_archive
 
 WAIT_OUT = ["source_kind", "source_id", "hospital_name", "patients_waiting_count", "doctor_wait_minutes", "wait_time_hrs", "updated_at"]
 
@@ -68,6 +71,15 @@ def quarantine_forecast_rows(spark: SparkSession, base_dir: str, store: TableSto
     return rows
 
 
+def forecast_hospital_waits(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Forecast the last two weeks of hourly waits, each from earlier hours only, and report how far off the forecasts are."""
+    st = _store(spark, store)
+    trend = materialize(wt.hourly_wait_trend(Inputs(spark, base_dir).clean_waits()))
+    forecasts = materialize(wf.forecast_hospital_waits(trend))
+    wf.forecast_errors(forecasts).write.mode("overwrite").parquet(st.path("_reports", "wait_forecast_errors"))
+    return forecasts.drop("baseline_minutes")
+
+
 # ---------------------------------------------------------------- rainfall
 def refresh_realtime_rainfall(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Upsert live rainfall polls (one batch each, in fetch order) into weather_realtime."""
@@ -262,11 +274,6 @@ def reset_tables(spark: SparkSession, base_dir: str, store: TableStore | None =
 
 
 # ----------------------------------------------------------------- archive
-ARCHIVED_SOURCES = ["rain_polls", "rain_days", "forecast_polls", "wait_pages", "cluster_features"]
-# Microsecond precision, so archived times read back unchanged.
-ARCHIVE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
-
 def archive_raw_payloads(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Archive every raw row as JSON under source=/snapshot_date=, overwriting only those partitions."""
     st = _store(spark, store)
@@ -296,9 +303,63 @@ def archive_raw_payloads(spark: SparkSession, base_dir: str, store: TableStore |
     return _union(parts)
 
 
-def read_archive(spark: SparkSession, root: str, source: str) -> DataFrame:
-    """Rows of one archived source, with their original schema."""
-    return spark.read.schema(INPUT_SCHEMAS[source]).option("timestampNTZFormat", ARCHIVE_TIME_FORMAT).json(f"{root}/source={source}")
+def _landed_records(i: Inputs, source: str) -> tuple[list[str], DataFrame]:
+    """The columns that name a payload of ``source``, and its records."""
+    if source == "wait_pages":
+        pages = i.t.wait_pages
+        return ["page_id"], wt.extract_wait_matrix(pages).select("page_id").unionByName(wt.extract_wait_cards(pages).select("page_id"))
+    if source == "rain_polls":
+        return ["poll_id"], rf.flatten_rainfall(i.t.rain_polls, i.rules)
+    if source == "forecast_polls":
+        return ["poll_id"], fc.flatten_forecast(i.t.forecast_polls, i.rules)
+    if source == "cluster_features":
+        return ["snapshot_file", "feature_pos"], cl.read_cluster_features(i.t.cluster_features)
+    days = i.t.rain_days.dropDuplicates(["payload_id"]).where("code = 0").select("payload_id", F.explode("data.readings").alias("r"))
+    return ["payload_id"], days.select("payload_id", F.explode("r.data").alias("p")).where(F.col("p.value").isNotNull())
+
+
+def replay_archive(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Archive all payloads, rebuild the stored tables from the files alone, and count what each day's files gave.
+
+    Waits come back from pages only, since the wait feed is not archived.
+    """
+    st = _store(spark, store)
+    archive_raw_payloads(spark, base_dir, st)
+    landed = ArchivedTables(spark, base_dir, st.path("archive"))
+    for refresh in (refresh_wait_times, refresh_realtime_rainfall, refresh_forecast, refresh_rain_history, refresh_dengue_clusters):
+        refresh(spark, landed, st)
+    i, parts = Inputs(spark, landed), []
+    for source in ARCHIVED_SOURCES:
+        key, records = _landed_records(i, source)
+        payloads = read_archive(spark, landed.archive, source).select(*key, "snapshot_date").distinct()
+        given = payloads.join(records.groupBy(*key).agg(F.count(F.lit(1)).alias("n")), key, "left")
+        parts.append(given.groupBy(F.lit(source).alias("source"), F.col("snapshot_date").cast("date").alias("snapshot_date")).agg(
+            F.count(F.lit(1)).alias("payloads"), F.coalesce(F.sum("n"), F.lit(0)).alias("records"), F.count_if(F.col("n").isNull()).alias("empty_payloads")))
+    return _union(parts)
+
+
+def restore_stored_tables(spark: SparkSession, base_dir: str, store: TableStore | None = None,
+                          load_time: str = "2026-09-01 00:00:00") -> DataFrame:
+    """Fill the stored tables, export them as CSV, empty them and load the files back; report each column's values.
+
+    Missing values take the defaults of ``schemas.stored_defaults``, with
+    ``load_time`` for times.
+    """
+    st = _store(spark, store)
+    full_refresh(spark, base_dir, st)
+    exports = {name: st.export_table(name) for name in STORED_TABLES}
+    st.reset()
+    parts = []
+    for name, path in exports.items():
+        found = materialize(st.read_export(name, path))
+        defaults = stored_defaults(name, load_time)
+        loaded = st.write_version(name, found.select(
+            *[F.coalesce(c, defaults[c]).alias(c) if c in defaults else F.col(c) for c in found.columns]))
+        missing = found.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in found.columns])
+        distinct = loaded.agg(*[F.count_distinct(c).alias(f"d_{c}") for c in loaded.columns])
+        counts = {**missing.first().asDict(), **distinct.first().asDict()}
+        parts += [(name, c, counts["rows"], counts[c] if c in defaults else 0, 0 if c in defaults else counts[c], counts[f"d_{c}"]) for c in found.columns]
+    return spark.createDataFrame(parts, "table_name string, column_name string, rows bigint, defaulted bigint, nulls bigint, distinct_values bigint")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -6,6 +6,8 @@ and the nested payload columns are pruned down to the fields a job touches.
 
 from __future__ import annotations
 
+from pyspark.sql import Column as Expression
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -193,6 +195,15 @@ def stored_schema(table: str) -> StructType:
     return StructType([StructField(c.name, c.dtype, c.nullable) for c in STORED_TABLES[table]])
 
 
+def stored_defaults(table: str, load_time: str) -> dict[str, Expression]:
+    """What missing values of a stored table become when it is loaded from files."""
+    declared = {
+        "reading_value": F.lit(0).cast("decimal(5,2)"), "case_count": F.lit(0), "is_heavy_rain": F.lit(False), "is_catalyst_day": F.lit(False),
+        "updated_at": F.lit(load_time).cast("timestamp_ntz"), "recorded_at": F.lit(load_time).cast("timestamp_ntz"),
+    }
+    return {c.name: declared[c.name] for c in STORED_TABLES[table] if c.name in declared}
+
+
 # Column layout of the simple geocoder's output file: thirteen text columns.
 SIMPLE_GEOCODER_COLUMNS = [
     "LOCALITY",

@@ -229,3 +229,21 @@ class TableStore:
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
+
+    # ------------------------------------------------------ whole tables as CSV
+    def export_table(self, table: str) -> str:
+        """Write a stored table as headed CSV that ``read_export`` reads back unchanged.
+
+        A null is written as ``\\N``; backslashes are doubled and carriage returns
+        written as ``\\r``, so no text can be taken for a null or end a row.
+        """
+        text = lambda c: F.replace(F.replace(F.col(c).cast("string"), F.lit("\\"), F.lit("\\\\")), F.lit("\r"), F.lit("\\r"))
+        rows = self.read(table)
+        return self.export_csv(table, rows.select(*[F.coalesce(text(c), F.lit("\\N")).alias(c) for c in rows.columns]))
+
+    def read_export(self, table: str, path: str) -> DataFrame:
+        """An exported table with its declared columns and types; columns that the files lack are null."""
+        files = self.spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", "\\N")
+        found = files.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+        plain = lambda c: F.array_join(F.transform(F.split(c, r"\\\\", -1), lambda t: F.replace(t, F.lit("\\r"), F.lit("\r"))), "\\")
+        return found.select(*[(plain(c.name) if c.name in found.columns else F.lit(None)).cast(c.dtype).alias(c.name) for c in STORED_TABLES[table]])

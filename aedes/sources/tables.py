@@ -24,6 +24,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+ARCHIVED_SOURCES = ["rain_polls", "rain_days", "forecast_polls", "wait_pages", "cluster_features"]
+# Microsecond precision, so archived times read back unchanged.
+ARCHIVE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def read_archive(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """Rows of one archived source, with their original schema and ``snapshot_date``."""
+    return spark.read.schema(INPUT_SCHEMAS[source]).option("timestampNTZFormat", ARCHIVE_TIME_FORMAT).json(f"{root}/source={source}")
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Open one raw input table as a streaming source with its declared schema.
 
@@ -51,3 +61,21 @@ class Tables:
         if name in INPUT_SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+class ArchivedTables(Tables):
+    """Raw tables of which the archived ones are read from the archive alone; ``base_dir`` gives rules and addresses.
+
+    The wait feed is not archived, so it is empty here.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, archive: str):
+        super().__init__(spark, base_dir)
+        self.archive = archive
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in ARCHIVED_SOURCES:
+            return read_archive(self.spark, self.archive, name).drop("snapshot_date")
+        if name == "wait_feed":
+            return self.spark.createDataFrame([], INPUT_SCHEMAS[name])
+        return super().__getattr__(name)
