@@ -85,7 +85,9 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]
     ``taken`` is a number of whole copies plus, for at most one document of a
     shard, a number of its first tokens.  Rows of equal id, repeated rows and null
     ids each count as documents; a null size is 0; an empty table stays empty.
+    Columns that ``docs`` has by the three added names are replaced.
     """
+    docs = docs.drop("source_size", "target", "taken")
     size = F.coalesce(F.col(size_col), F.lit(0)).cast("long")
     draw = F.xxhash64(F.lit(seed), id_col, size_col)
     rows = docs.withColumn("_size", size).withColumn("_draw", draw).withColumn("_fine", F.pmod("_draw", F.lit(SHARDS)))

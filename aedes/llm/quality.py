@@ -136,10 +136,10 @@ def judge_quality(measured: DataFrame, labels: DataFrame, stratum_col: str = "la
     several the lowest counts).  A null stratum is a stratum.  Every row of
     ``measured`` stays, with its columns.
     """
-    cutoffs = safe_cutoffs(measured, labels, stratum_col, limit).groupBy("stratum").agg(
+    cutoffs = safe_cutoffs(measured, labels, stratum_col, limit).groupBy(F.col("stratum").alias("_stratum")).agg(
         F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("_cutoffs"))
     over = F.lit(False)
     for name, measure in _measures().items():
         over = over | F.coalesce(measure > F.col("_cutoffs")[name], F.lit(False))
-    out = measured.join(cutoffs, F.col(stratum_col).eqNullSafe(F.col("stratum")), "left")
-    return out.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & ~over}).drop("stratum", "_cutoffs")
+    out = measured.join(cutoffs, F.col(stratum_col).eqNullSafe(F.col("_stratum")), "left")
+    return out.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & ~over}).drop("_stratum", "_cutoffs")

@@ -91,8 +91,10 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     nothing.  A group is cut only if no shard has room for it, and then fills
     whole shards; without enough unlinked rows to even out the shards, a few
     small groups are cut too.  Repeated rows and null ids get slots of their own;
-    which of two equal rows gets which is open.  An empty table stays empty.
+    which of two equal rows gets which is open.  Columns that ``docs`` has by the
+    two names are replaced.  An empty table stays empty.
     """
+    docs = docs.drop("shard", "slot")
     columns = docs.columns
     docs = stored(docs.withColumn("shard", F.floor(_draw(*columns) * shards).cast("int")), "shards")
     total = docs.count()
