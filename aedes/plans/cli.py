@@ -15,11 +15,11 @@ from pyspark.sql import SparkSession
 
 from aedes.plans import jobs, refresh
 from aedes.session import local_session
-from aedes.streaming import streams
+from aedes.streaming import answers, streams
 
 
 def find_job(name: str):
-    for module in (jobs, refresh, streams):
+    for module in (jobs, refresh, streams, answers):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
             return fn
