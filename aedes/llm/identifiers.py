@@ -11,7 +11,9 @@ patterns is reported where a trusted word stands before it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -80,16 +82,18 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 def loose_spans(text: str, fixed: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Matches of the loose patterns that touch no fixed one."""
     taken = sorted((a, b) for a, _, b in fixed)
+    starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
     found = []
     for kind, pattern in LOOSE.items():
         if kind == "email" and "@" not in text and "at]" not in text.lower() and "at)" not in text.lower():
             continue
         found += [(m.start(), KINDS.index(kind), m.end()) for m in pattern.finditer(text)]
-    free = []
+    free, last = [], 0
     for a, kind, b in sorted(found):
-        if not any(x < b and a < y for x, y in taken):
+        before = bisect_left(starts, b)
+        if a >= last and not (before and reach[before - 1] > a):
             free.append((a, kind, b))
-            taken.append((a, b))
+            last = b
     return free
 
 
