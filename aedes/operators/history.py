@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aedes.functions.rules import RuleBook
@@ -41,21 +41,19 @@ def read_rainfall_range(rain_days: DataFrame, as_of: dt.date = dt.date(2026, 8,
     ).dropDuplicates(["payload_id"])
 
 
-def _station_sums(df: DataFrame) -> Column:
-    """array<struct<station_id, total, has_value>>: per station of one payload, the sum of non-null points."""
-    no_points = F.array().cast("array<struct<stationId:string,value:double>>")
-    pts = F.flatten(F.transform(F.col("data.readings"), lambda r: F.coalesce(r["data"], no_points)))
-    stations = F.array_distinct(F.transform(pts, lambda p: p["stationId"]))
+def station_sums(pages: DataFrame) -> DataFrame:
+    """Per payload and station id: the sum of its non-null points.  Copies of a payload count once.
 
-    def total(s: Column) -> Column:
-        vals = F.filter(pts, lambda p: (p["stationId"] == s) & p["value"].isNotNull() & ~F.isnan(p["value"]))
-        return F.struct(
-            s.alias("station_id"),
-            F.aggregate(vals, F.lit(0).cast(_SUM_TYPE), lambda acc, p: (acc + p["value"].cast(_SUM_TYPE)).cast(_SUM_TYPE)).alias("total"),
-            (F.size(vals) > 0).alias("has_value"),
-        )
-
-    return F.transform(stations, total)
+    Every stored copy of a page is summed by itself, mostly before the shuffle, so no whole page is moved.
+    """
+    # Numbered in a step of its own: beside the explode, every reading would get a number.
+    copies = pages.select("payload_id", "requested_date", F.monotonically_increasing_id().alias("copy"), F.col("data.readings").alias("readings"))
+    readings = copies.select("payload_id", "requested_date", "copy", F.explode("readings").alias("r"))
+    points = readings.select("payload_id", "requested_date", "copy", F.explode("r.data").alias("p"))
+    points = points.where(F.col("p.stationId").isNotNull() & F.col("p.value").isNotNull() & ~F.isnan("p.value"))
+    sums = points.groupBy("payload_id", "requested_date", F.col("p.stationId").alias("station_id"), "copy").agg(
+        F.sum(F.col("p.value").cast(_SUM_TYPE)).cast(_SUM_TYPE).alias("total"))
+    return sums.drop("copy").dropDuplicates(["payload_id", "station_id"])
 
 
 def counted_pages(rain_days: DataFrame) -> DataFrame:
@@ -70,13 +68,7 @@ def daily_rainfall(rain_days: DataFrame) -> DataFrame:
     """Per station id and requested date: rounded sum of non-null points, named as of that date."""
     ok = successful_pages(rain_days)
     winners = counted_pages(rain_days).select("payload_id")
-    sums = (
-        ok.select("payload_id", "requested_date", F.explode(_station_sums(ok)).alias("s"))
-        .select("payload_id", "requested_date", "s.*")
-        .where(F.col("has_value") & F.col("station_id").isNotNull())
-        .dropDuplicates(["payload_id", "station_id"])
-        .join(winners, "payload_id", "left_semi")
-    )
+    sums = station_sums(ok).join(winners, "payload_id", "left_semi")
     totals = sums.groupBy("station_id", F.col("requested_date").alias("record_date")).agg(F.sum("total").alias("total"))
 
     st = ok.join(winners, "payload_id", "left_semi").select(
