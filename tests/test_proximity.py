@@ -102,3 +102,16 @@ def test_exposure_equals_the_nearest_of_all_points(spark):
     for key, w in want.items():
         assert got[key][:3] == w[:3] and got[key][4:] == w[4:], key
         assert got[key][3] == (None if w[3] is None else pytest.approx(w[3], abs=1e-3))
+
+
+def test_points_around_clusters_are_never_broadcast(spark, monkeypatch):
+    """Every point stands for up to 27 rows, which no driver could gather on a large table."""
+    plans = []
+    keep = px.materialize
+    monkeypatch.setattr(px, "materialize", lambda df: plans.append(df._jdf.queryExecution().toString()) or keep(df))
+    monkeypatch.setattr(px, "components", lambda edges: plans.append(edges._jdf.queryExecution().toString()) or components(edges))
+    features = typed(spark, clusters())
+    px.outbreak_zones(features).collect()
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line and "cube" in line]
+    assert any("SortMergeJoin" in line for line in joins)
+    assert not [line for line in joins if "BroadcastHashJoin" in line and "Inner" in line]
