@@ -1,6 +1,7 @@
 """Forecasts, live rainfall and the daily rainfall history."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,3 +165,18 @@ def test_realtime_table_keeps_last_applied_reading(spark, rules):
         ("Unknown Area", "D01", dt.datetime(2026, 5, 1, 8, 0), 0.0, False),
         ("Unknown Area", "D01", dt.datetime(2026, 5, 1, 8, 5), 0.0, False),
     ]
+
+
+def test_points_find_their_station_in_a_long_list(spark, rules):
+    """A search through all stations for each point would take minutes here."""
+    n = 20_000
+    stations = [(f"S{k}", None, f"Area {k}", None) for k in range(n)] + [("S7", None, "Bedok", None), ("S8", None, None, None), (None, None, "Lost", None)]
+    points = [(f"S{k}", 1.0) for k in range(n)] + [("none", 2.0), (None, None)]
+    at = dt.datetime(2026, 5, 1)
+    polls = spark.createDataFrame([(1, at, 0, (stations, [("2026-05-01T02:55:00Z", points), (None, None)]))], INPUT_SCHEMAS["rain_polls"])
+    begun = time.monotonic()
+    got = {r["point_pos"]: r for r in rf.flatten_rainfall(polls, rules).collect()}
+    assert time.monotonic() - begun < 30
+    assert len(got) == n + 2 and got[9]["area_name"] == "Area 9" and got[8]["area_name"] is None
+    assert (got[7]["area_name"], got[7]["postal_prefix"], got[7]["recorded_at"]) == ("Bedok", "D16", dt.datetime(2026, 5, 1, 10, 55))
+    assert [(got[k]["area_name"], got[k]["reading_value"]) for k in (n, n + 1)] == [("Unknown Area", 2.0), ("Unknown Area", 0.0)]
