@@ -112,6 +112,8 @@ def test_points_around_clusters_are_never_broadcast(spark, monkeypatch):
     monkeypatch.setattr(px, "components", lambda edges: plans.append(edges._jdf.queryExecution().toString()) or components(edges))
     features = typed(spark, clusters())
     px.outbreak_zones(features).collect()
+    places = spark.createDataFrame([("100001", DAYS[0], 1.3, 103.8)], "postal_code string, snapshot_date date, latitude double, longitude double")
+    px.nearest_clusters(places, px.cluster_points(features)).collect()
     joins = [line for plan in plans for line in plan.splitlines() if "Join" in line and "cube" in line]
     assert any("SortMergeJoin" in line for line in joins)
     assert not [line for line in joins if "BroadcastHashJoin" in line and "Inner" in line]
