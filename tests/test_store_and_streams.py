@@ -167,3 +167,11 @@ def test_one_bad_row_rejects_the_whole_history_batch(spark, store):
     assert rows(refresh._upsert_history(store, spark.createDataFrame(bad, schema))) == []
     assert rows(refresh._upsert_history(store, spark.createDataFrame(good, schema))) == sorted(good, key=repr)
     assert rows(refresh._upsert_history(store, spark.createDataFrame(bad, schema))) == sorted(good, key=repr)
+
+
+def test_a_day_is_written_to_few_files(spark, tmp_path):
+    """Without gathering its rows, each of the 16 parts would write a file for every day."""
+    hours = spark.range(0, 240, 1, 16).selectExpr("'Bedok' area_name", "'D16' postal_prefix", "1.0 reading_value", "false is_heavy_rain",
+                                                  "timestamp_ntz'2026-05-01 00:00:00' + make_dt_interval(0, cast(id * 7 % 240 as int)) recorded_at")
+    table = TableStore(spark, str(tmp_path)).write_version("weather_realtime", hours)
+    assert table.count() == 240 and len(table.inputFiles()) == 10
