@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from aedes.session import local_session
+from aedes.sources import tables
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,12 @@ def spark():
     s.stop()
 
 
+@pytest.fixture(autouse=True)
+def a_batch_for_each_file(monkeypatch):
+    """Every file is a micro-batch of its own, so that streams of small files have several."""
+    monkeypatch.setattr(tables, "BATCH_BYTES", 1)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     root = os.environ.get("TEST_DATA_DIR")

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from aedes.operators import asof
 from aedes.plans import jobs, refresh
+from aedes.sources import tables
 from aedes.sources.store import TableStore
 from aedes.streaming import answers, streams
 from tests.conftest import rows
 
+BATCH_BYTES = tables.BATCH_BYTES
+
 
 @pytest.fixture()
 def store(spark):
@@ -98,6 +101,14 @@ def test_request_volume_stream_counts_each_request_once(spark, split_tables, sto
     assert rows(streams.stream_request_volume(spark, d, store)) == rows(expect)
 
 
+@pytest.mark.parametrize("size, batches", [(BATCH_BYTES, 1), (1, 4)])
+def test_micro_batches_follow_the_size_of_files_not_their_number(spark, split_tables, store, monkeypatch, size, batches):
+    monkeypatch.setattr(tables, "BATCH_BYTES", size)
+    streams.stream_forecast_latest(spark, split_tables, store)
+    commits = os.listdir(store.path("_checkpoints", "weather_forecast", "commits"))
+    assert sum(name.isdigit() for name in commits) == batches
+
+
 def test_stream_recommendations_equal_point_in_time_job(spark, split_tables, store):
     d = split_tables
     i = jobs.Inputs(spark, d)
