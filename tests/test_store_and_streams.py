@@ -109,6 +109,19 @@ def test_micro_batches_follow_the_size_of_files_not_their_number(spark, split_ta
     assert sum(name.isdigit() for name in commits) == batches
 
 
+def test_a_stream_writes_a_day_to_one_file(spark, tmp_path, store, monkeypatch):
+    """Planned like the stream itself, each of the 4 shuffled parts would write a file for every day."""
+    (tmp_path / "requests.parquet").mkdir()
+    asked = spark.range(480).selectExpr("id request_id", "'560123' postal_code", "timestamp_ntz'2026-05-01' + make_dt_interval(0, cast(id / 2 as int)) request_ts")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in tables.INPUT_SCHEMAS["requests"] if f.name not in asked.columns]
+    asked.select("*", *missing).write.mode("append").parquet(str(tmp_path / "requests.parquet"))
+    rules = [("postal_sector", 1, "56", "Ang Mo Kio")]
+    spark.createDataFrame(rules, "rule_set string, priority int, pattern string, value string").write.parquet(str(tmp_path / "lookup_rules.parquet"))
+    monkeypatch.setattr(tables, "BATCH_BYTES", BATCH_BYTES)
+    volume = streams.stream_request_volume(spark, str(tmp_path), store)
+    assert volume.agg(F.sum("requests")).first()[0] == 480 and len(volume.inputFiles()) == 10
+
+
 def test_stream_recommendations_equal_point_in_time_job(spark, split_tables, store):
     d = split_tables
     i = jobs.Inputs(spark, d)
