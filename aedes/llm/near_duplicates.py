@@ -4,9 +4,8 @@ Texts with the same set of n-grams form a class, which goes on as one row.  A
 class has one path of MinHash values in each tree of the forest.  Sorting all
 paths lays out every tree as a prefix trie: classes below one node follow each
 other, at every depth.  Classes below a node are candidates.  The depth starts at
-the whole path and is shortened until enough of the similar pairs meet, measured
-on a sample of pairs; it never gets shorter than where even pairs right at the
-threshold meet with the wanted recall.
+the whole path and is shortened until even pairs right at the threshold meet with
+the wanted recall, so it depends on these two alone and not on the texts.
 
 Connected candidates are compared exactly, in blocks, so that even a group of a
 million near copies is spread over many tasks, and only sums and one link per
@@ -30,8 +29,6 @@ from aedes.llm.text import Words, mix, slices, stored, text_bytes
 
 TREES, PATH = 20, 8
 BLOCK = 128
-# So many pairs are compared to measure the recall of a depth.
-SAMPLED_PAIRS = 2000
 
 
 def shortest_prefix(threshold: float, recall: float) -> int:
@@ -148,40 +145,6 @@ def forest_links(paths: DataFrame, shortest: int) -> DataFrame:
     return found.where("path is null").unionByName(ends.where("path is null")).drop("path")
 
 
-def _meet(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    """The similarity of each pair of texts and the greatest depth at which their paths meet."""
-    for batch in batches:
-        for pair in batch.column("pair"):
-            one, other = pair.as_py()
-            sets, bounds = shingles(pa.array([one["text"], other["text"]]), n)
-            common = len(np.intersect1d(sets[: bounds[1]], sets[bounds[1] :], assume_unique=True))
-            a, b = (np.frombuffer(x["paths"], np.uint8).reshape(TREES, -1) for x in (one, other))
-            yield pa.RecordBatch.from_pydict({"similarity": [common / (len(sets) - common)], "depth": pa.array([shared_depth(a, b).max()], pa.int32())})
-
-
-def choose_depth(met: list[tuple[int, int]], shortest: int, recall: float) -> int:
-    """Shorten the prefix from the whole path until the wanted share of pairs meets; ``met`` counts pairs by the depth at which they meet."""
-    depth, total = PATH, sum(n for _, n in met)
-    while depth > shortest and sum(n for d, n in met if d >= depth) < max(recall * total, 1):
-        depth -= 1
-    return depth
-
-
-def measured_depth(links: DataFrame, signed: DataFrame, n: int, threshold: float, shortest: int, recall: float) -> int:
-    """The longest prefix with the wanted recall on a sample of pairs that meet at depth ``shortest``.
-
-    Only pairs in the lower half of the similarities that count are measured, as
-    others meet at greater depths.  Without such pairs the shortest prefix is used.
-    """
-    pairs = links.select("a", F.get("firsts", F.lit(0)).alias("b")).where("a <> b").distinct()
-    pairs = stored(pairs.orderBy(F.xxhash64("a", "b"), "a", "b").limit(SAMPLED_PAIRS), "near")
-    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("row"))
-    texts = signed.join(F.broadcast(sides), "row").groupBy("a", "b").agg(F.collect_list(F.struct("text", "paths")).alias("pair"))
-    met = texts.mapInArrow(lambda b: _meet(b, n), "similarity double, depth int")
-    near = F.col("similarity").between(threshold, (1 + threshold) / 2)
-    return choose_depth([tuple(r) for r in met.where(near).groupBy("depth").count().collect()], shortest, recall)
-
-
 def similar_pairs(sets: list[np.ndarray], threshold: float, width: int = 8192) -> np.ndarray:
     """A matrix of which sets have at least this Jaccard similarity, from exact intersections."""
     n, sizes = len(sets), np.array([len(s) for s in sets])
@@ -258,9 +221,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", n: int = 5, thresho
     classes = stored(signed.where("_key is not null").groupBy("_key").agg(F.count(F.lit(1)).alias("size"), F.min("row").alias("class")), "near")
     paths = signed.select("row", F.col("_paths").alias("paths")).join(classes.select(F.col("class").alias("row")), "row", "left_semi")
     forest = forest_links(stored(paths.withColumnRenamed("row", "a"), "near"), shortest)
-    texts = signed.select("row", F.col(text_col).alias("text"), F.col("_paths").alias("paths"))
-    depth = measured_depth(forest, texts, n, threshold, shortest, recall)
-    candidates = connected_components(forest.where(F.col("depth") >= depth).select("a", F.get("firsts", F.lit(depth - shortest)).alias("b")))
+    candidates = connected_components(forest.select("a", F.get("firsts", F.lit(0)).alias("b")))
 
     groups = stored(candidates.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")), "near")
     members = candidates.join(groups, "root").join(classes.select("class", "size"), F.col("node") == F.col("class"))
