@@ -180,3 +180,18 @@ def test_points_find_their_station_in_a_long_list(spark, rules):
     assert len(got) == n + 2 and got[9]["area_name"] == "Area 9" and got[8]["area_name"] is None
     assert (got[7]["area_name"], got[7]["postal_prefix"], got[7]["recorded_at"]) == ("Bedok", "D16", dt.datetime(2026, 5, 1, 10, 55))
     assert [(got[k]["area_name"], got[k]["reading_value"]) for k in (n, n + 1)] == [("Unknown Area", 2.0), ("Unknown Area", 0.0)]
+
+
+def test_short_station_lists_need_no_shuffle_of_points(spark, rules):
+    """Found by search or by join, points get the same stations; only the search leaves them where they are."""
+    at = dt.datetime(2026, 5, 1)
+    stations = [("S1", None, "Bedok", None), ("S2", None, None, None), (None, None, "Lost", None), ("S1", None, "Jurong", None)]
+    points = [("S1", 1.0), ("S2", 2.0), ("S3", 3.0), (None, 4.0)]
+    polls = [(n, at, 0, (s, [("2026-05-01T08:00:00", points)])) for n, s in enumerate([stations, stations[:1], [], None])]
+    polls = spark.createDataFrame(polls, INPUT_SCHEMAS["rain_polls"])
+    found = rf.rainfall_rows(polls, rules)
+    columns = ["poll_id", "point_pos", "area_name", "reading_value", "poll_rejected"]
+    assert rows(found, *columns) == rows(rf.rainfall_rows(polls, rules, longest_search=0), *columns)
+    assert [r["area_name"] for r in found.where("poll_id = 0").orderBy("point_pos").collect()] == ["Jurong", None, rf.UNKNOWN_AREA, rf.UNKNOWN_AREA]
+    plan = rf._points_by_search(polls)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
