@@ -195,3 +195,11 @@ def test_short_station_lists_need_no_shuffle_of_points(spark, rules):
     assert [r["area_name"] for r in found.where("poll_id = 0").orderBy("point_pos").collect()] == ["Jurong", None, rf.UNKNOWN_AREA, rf.UNKNOWN_AREA]
     plan = rf._points_by_search(polls)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_forecast_districts_are_looked_up_once_for_each_row(spark, rules):
+    polls = spark.createDataFrame([], INPUT_SCHEMAS["forecast_polls"])
+    plan = fc.forecast_rows(polls, rules)._jdf.queryExecution()
+    # The one left is the search for rain phrases.
+    assert plan.optimizedPlan().toString().count("exists(") == 1
+    assert plan.executedPlan().toString().count("Exchange hashpartitioning") == 1
