@@ -199,3 +199,11 @@ def test_a_day_is_written_to_few_files(spark, tmp_path):
                                                   "timestamp_ntz'2026-05-01 00:00:00' + make_dt_interval(0, cast(id * 7 % 240 as int)) recorded_at")
     table = TableStore(spark, str(tmp_path)).write_version("weather_realtime", hours)
     assert table.count() == 240 and len(table.inputFiles()) == 10
+
+
+def test_batches_of_one_name_are_stored_apart(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    first = store.write_batch("waits", spark.createDataFrame([("a", 1)], "name string, n int"))
+    second = store.write_batch("waits", spark.createDataFrame([("b", None)], "name string, n int"))
+    assert rows(first) == [("a", 1)]
+    assert rows(second) == [("b", None)]
