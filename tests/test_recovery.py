@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aedes.plans import refresh
 from aedes.plans.jobs import Inputs
 from aedes.sources.store import TableStore
+from aedes.sources.tables import ArchivedTables
 from tests.conftest import rows
 
 
@@ -57,3 +58,11 @@ def test_restored_tables_equal_the_exported_ones_with_defaults(spark, sf0001, st
     assert rows(restored.read("weather_history")) == rows(direct.read("weather_history"))
     missing = waits.where("updated_at is null").count()
     assert missing and report["hospital_wait_times", "updated_at"] == (waits.count(), missing, 0, expected.select("updated_at").distinct().count())
+
+
+def test_each_archived_source_is_parsed_once(spark, sf0001, stores):
+    refresh.archive_raw_payloads(spark, sf0001, stores[0])
+    parsed = []
+    landed = ArchivedTables(spark, sf0001, stores[0].path("archive"), keep=lambda name, df: parsed.append(name) or df)
+    assert landed.forecast_polls.count() == landed.landed("forecast_polls").count() == Inputs(spark, sf0001).t.forecast_polls.count()
+    assert parsed == ["forecast_polls"]
